@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import insights, rankings, reports
+from claimscope.operators import approx, insights, quality, rankings, reports, versions
+from claimscope.plans import analysis, export
+from claimscope.session import work_dir
+from claimscope.sources import sinks
+from claimscope.sources import store as store_mod
+from claimscope.sources.sinks import write_parquet
 from claimscope.sources.tables import scan_claims, scan_drg_catalog, scan_providers, table_path
 
 
@@ -176,3 +181,97 @@ def key_findings(spark: SparkSession, root: str) -> DataFrame:
         reports.readmission_by_age(claims),
         reports.yearly_trends(claims),
     )
+
+
+# Analysis run -------------------------------------------------------------
+
+
+def claims_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """The four headline findings, with reports and dashboards computed on the way."""
+    return analysis.claims_analysis(*both(spark, root))
+
+
+# Quality checks and current versions ---------------------------------------
+
+
+def check_claim_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_claim_keys(claims_of(spark, root))
+
+
+def check_provider_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_provider_keys(providers_of(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_foreign_keys(*both(spark, root))
+
+
+def orphan_claims_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_claims_by_provider(*both(spark, root))
+
+
+def claims_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_profile(claims_of(spark, root))
+
+
+def validate_claims(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split claims into a validated table and a quarantine table under ``out``.
+
+    Returns the quarantine table read back: one row per failing claims row
+    with its sorted rule names.
+    """
+    out = out or work_dir(spark, "validated")
+    claims, providers = both(spark, root)
+    checked = quality.validate_claims(claims, providers, catalog_of(spark, root))
+    validated_path, quarantine_path = f"{out}/validated_claims", f"{out}/quarantined_claims"
+    write_parquet(quality.clean_claims(checked), validated_path)
+    write_parquet(quality.failing_claims(checked), quarantine_path)
+    return spark.read.parquet(quarantine_path)
+
+
+def current_claims(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the latest version of every claim under ``out`` and return it read back."""
+    out = out or work_dir(spark, "current_claims")
+    write_parquet(versions.current_claims(claims_of(spark, root)), out)
+    return scan_claims(spark, out)
+
+
+def current_state_summary(spark: SparkSession, root: str) -> DataFrame:
+    claims, providers = both(spark, root)
+    return reports.state_summary(versions.current_claims(claims), providers, distinct_claims=False)
+
+
+def approx_claims_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_claims_by_state(*both(spark, root))
+
+
+def charge_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return approx.charge_quantiles_by_category(claims_of(spark, root))
+
+
+# Stores and exports -----------------------------------------------------------
+
+
+def export_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the providers table as CSV under ``out`` and return it read back."""
+    return sinks.export_csv(spark, providers_of(spark, root), out or work_dir(spark, "providers_csv"))
+
+
+def export_bundle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    claims, providers = both(spark, root)
+    return export.export_bundle(spark, claims, providers, out or work_dir(spark, "bi_csv"))
+
+
+def export_parquet_bundle(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    claims, providers = both(spark, root)
+    return export.export_parquet_bundle(spark, claims, providers, out or work_dir(spark, "bi_parquet"))
+
+
+def load_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    claims, providers = both(spark, root)
+    return store_mod.load_tables(spark, claims, providers, store or work_dir(spark, "store"))
+
+
+def write_claims_by_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    claims, providers = both(spark, root)
+    return export.write_claims_by_year(spark, claims, providers, out or work_dir(spark, "claims_by_year"))
