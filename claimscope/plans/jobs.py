@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import approx, insights, quality, rankings, reports, versions
-from claimscope.plans import analysis, export
+from claimscope.operators import approx, insights, quality, rankings, reports, synth, versions
+from claimscope.plans import analysis, export, generate
 from claimscope.session import work_dir
 from claimscope.sources import sinks
 from claimscope.sources import store as store_mod
 from claimscope.sources.sinks import write_parquet
 from claimscope.sources.tables import scan_claims, scan_drg_catalog, scan_providers, table_path
+from claimscope.streaming import claims_stream
 
 
 def claims_of(spark: SparkSession, root: str) -> DataFrame:
@@ -275,3 +276,66 @@ def load_tables(spark: SparkSession, root: str, store: str | None = None) -> Dat
 def write_claims_by_year(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     claims, providers = both(spark, root)
     return export.write_claims_by_year(spark, claims, providers, out or work_dir(spark, "claims_by_year"))
+
+
+# Synthetic data -----------------------------------------------------------------
+
+
+def generate_claims(spark: SparkSession, root: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """``n`` synthetic claims drawn over the store's providers and catalogue."""
+    return synth.generate_claims(spark, providers_of(spark, root), catalog_of(spark, root), n, seed)
+
+
+def price_claims(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """New charges and payments for every stored claims row."""
+    claims, providers = both(spark, root)
+    return synth.price_claims(claims, providers, catalog_of(spark, root), seed)
+
+
+def assign_readmissions(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A new readmission count for every stored claims row."""
+    return synth.assign_readmissions(claims_of(spark, root), seed)
+
+
+def generate_and_load(
+    spark: SparkSession, root: str, out: str | None = None, n_providers: int = 50, n_claims: int = 1000, seed: int = 42
+) -> DataFrame:
+    """Generate a store over the catalogue at ``root`` and write it to ``out``."""
+    return generate.generate_and_load(
+        spark, catalog_of(spark, root), out or work_dir(spark, "generated_store"), n_providers, n_claims, seed
+    )
+
+
+# Streaming ----------------------------------------------------------------------
+
+
+def incremental_claims_load(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the store's claims into a deduplicated claims table under ``out``."""
+    out = out or work_dir(spark, "incremental_load")
+    return claims_stream.incremental_claims_load(
+        spark, table_path(root, "claims"), f"{out}/claims", f"{out}/_checkpoint"
+    )
+
+
+def stream_state_readmission(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the store's claims into a live readmission-by-state report under ``out``."""
+    out = out or work_dir(spark, "live_state_readmission")
+    return claims_stream.stream_state_readmission(
+        spark, table_path(root, "claims"), providers_of(spark, root), f"{out}/report", f"{out}/_checkpoint"
+    )
+
+
+def stream_yearly_trends(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the store's claims into a live yearly trends report under ``out``."""
+    out = out or work_dir(spark, "live_yearly_trends")
+    return claims_stream.stream_yearly_trends(
+        spark, table_path(root, "claims"), f"{out}/report", f"{out}/_checkpoint"
+    )
+
+
+def stream_current_claims(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the store's claims into a current-version table under ``out``."""
+    out = out or work_dir(spark, "live_current_claims")
+    return claims_stream.stream_current_claims(
+        spark, table_path(root, "claims"), f"{out}/table", f"{out}/_checkpoint"
+    )
