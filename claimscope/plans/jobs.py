@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import approx, insights, quality, rankings, reports, synth, versions
+from claimscope.operators import approx, insights, quality, rankings, reports, risk, synth, versions
 from claimscope.plans import analysis, export, generate
 from claimscope.session import work_dir
 from claimscope.sources import sinks
@@ -339,3 +339,11 @@ def stream_current_claims(spark: SparkSession, root: str, out: str | None = None
     return claims_stream.stream_current_claims(
         spark, table_path(root, "claims"), f"{out}/table", f"{out}/_checkpoint"
     )
+
+
+# Readmission risk ----------------------------------------------------------------
+
+
+def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Expected readmission rate of every current claim, from a model fitted on the store."""
+    return risk.readmission_risk(*both(spark, root))
