@@ -8,7 +8,7 @@ and white space count unless a check says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators.joins import fits_in_broadcast, provider_side
@@ -143,29 +143,46 @@ def clean_claims(validated: DataFrame) -> DataFrame:
     return validated.where(F.size("reasons") == 0).select(*CLAIM_COLUMNS)
 
 
-def null_profile(df: DataFrame) -> DataFrame:
-    """Rows, nulls and exact distinct non-null values for every column, in column order."""
-    cols = df.columns
-    stats = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)],
-        *[F.count(F.col(c)).alias(f"_n{i}") for i, c in enumerate(cols)],
-    )
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(c).alias("column_name"),
-                F.col("_rows").alias("row_count"),
-                (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-                F.col(f"_d{i}").alias("distinct_count"),
-            )
-            for i, c in enumerate(cols)
-        ]
+def write_validated(spark: SparkSession, validated: DataFrame, out: str) -> DataFrame:
+    """Write clean and failing rows in one pass; return the quarantine rows read back.
+
+    The output is one Parquet table partitioned by ``quarantined``:
+    ``<out>/quarantined=false`` is the validated claims table and
+    ``<out>/quarantined=true`` the quarantine table, each readable on its own.
+    Rerunning replaces both.
+    """
+    flagged = validated.withColumn("quarantined", F.size("reasons") > 0)
+    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(out)
+    return (
+        spark.read.schema(flagged.schema)
+        .parquet(out)
+        .where(F.col("quarantined"))
+        .select("claim_id", "submitted_at", "reasons")
     )
+
+
+def null_profile(df: DataFrame) -> DataFrame:
+    """Rows, nulls and exact distinct non-null values for every column, in column order.
+
+    One single-column aggregate per column, unioned: each branch reads only
+    its own column from the scan and deduplicates that column alone, rather
+    than expanding every row once per column.
+    """
+    parts = [
+        df.select(F.col(c).alias("_v")).agg(
+            F.lit(i).alias("position"),
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            (F.count(F.lit(1)) - F.count("_v")).alias("null_count"),
+            F.count_distinct("_v").alias("distinct_count"),
+        )
+        for i, c in enumerate(df.columns)
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return (
-        stats.select(F.inline(entries))
-        .coalesce(1)
+        out.coalesce(1)
         .sortWithinPartitions("position")
         .select("column_name", "row_count", "null_count", "distinct_count")
     )

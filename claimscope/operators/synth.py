@@ -3,12 +3,11 @@
 Every random draw is a hash of ``(seed, tag, row key)`` mapped to [0, 1),
 so a row's values depend only on the seed and its own key: output is the
 same on any partitioning or cluster size, and any slice can be
-regenerated alone.  Distributions follow the generator this data model
-comes from: uniform providers, diagnosis groups, age groups and years
-drawn with replacement; 10 to 300 discharges; charges and payments around
-the group's base amounts (teaching hospitals 1.3 times higher); and
-readmissions around a base rate that is doubled for cardiovascular and
-infectious groups.
+regenerated alone.  Distributions: uniform providers, diagnosis groups,
+age groups and years drawn with replacement; 10 to 300 discharges;
+charges and payments around the group's base amounts (teaching hospitals
+1.3 times higher); and readmissions around a base rate that is doubled
+for cardiovascular and infectious groups.
 """
 
 from __future__ import annotations

@@ -224,10 +224,7 @@ def validate_claims(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or work_dir(spark, "validated")
     claims, providers = both(spark, root)
     checked = quality.validate_claims(claims, providers, catalog_of(spark, root))
-    validated_path, quarantine_path = f"{out}/validated_claims", f"{out}/quarantined_claims"
-    write_parquet(quality.clean_claims(checked), validated_path)
-    write_parquet(quality.failing_claims(checked), quarantine_path)
-    return spark.read.parquet(quarantine_path)
+    return quality.write_validated(spark, checked, out)
 
 
 def current_claims(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -239,7 +236,17 @@ def current_claims(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 def current_state_summary(spark: SparkSession, root: str) -> DataFrame:
     claims, providers = both(spark, root)
-    return reports.state_summary(versions.current_claims(claims), providers, distinct_claims=False)
+    needed = claims.select(
+        "claim_id",
+        "submitted_at",
+        "provider_id",
+        "total_discharges",
+        "readmitted_30day",
+        "avg_covered_charges",
+        "avg_medicare_payment",
+        "avg_total_payments",
+    )
+    return reports.state_summary(versions.current_claims(needed), providers, distinct_claims=False)
 
 
 def approx_claims_by_state(spark: SparkSession, root: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_write_claims_by_year_replaces_and_counts(spark, scratch):
 
 def test_validation_splits_every_row(spark, small_store, scratch):
     quarantine = jobs.validate_claims(spark, small_store, scratch)
-    clean = spark.read.parquet(f"{scratch}/validated_claims")
+    clean = spark.read.parquet(f"{scratch}/quarantined=false")
     total = jobs.claims_of(spark, small_store).count()
     assert quarantine.count() + clean.count() == total
     assert quarantine.where(F.size("reasons") == 0).count() == 0
