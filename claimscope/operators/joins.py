@@ -1,8 +1,8 @@
 """Attaching provider attributes to claims.
 
 The providers dimension grows with the data, so it is broadcast only after a
-cheap, bounded check proves it small: the check reads at most ``max_rows + 1``
-rows of the projected dimension and sums their byte width.  Beyond the bound
+check proves it small: its row count, then the byte width of its projected
+columns, both computed as parallel aggregates.  Beyond the bound
 the join is left to a shuffle join, where adaptive execution splits the hot
 provider's partition (skew join) instead of sending it to one task.
 """
@@ -24,10 +24,14 @@ def fits_in_broadcast(
 ) -> bool:
     """True when ``df`` provably holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
-    large ``df`` is.  Strings count their UTF-8 length plus 8 bytes, other
-    columns 8 bytes, matching Spark's row layout closely enough to bound it.
+    First a plain count, which on a Parquet scan is answered from file
+    footers and otherwise runs as a parallel partial aggregate; only when
+    the row bound holds are the row widths summed, again in parallel.
+    Strings count their UTF-8 length plus 8 bytes, other columns 8 bytes,
+    matching Spark's row layout closely enough to bound it.
     """
+    if df.count() > max_rows:
+        return False
     widths = [
         (F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + 8)
         if f.dataType.typeName() == "string"
@@ -35,13 +39,8 @@ def fits_in_broadcast(
         for f in df.schema.fields
     ]
     row_bytes = sum(widths[1:], widths[0]) + 16 if widths else F.lit(16)
-    stats = (
-        df.limit(max_rows + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("bytes"))
-        .first()
-    )
-    n, size = stats["n"], stats["bytes"] or 0
-    return n <= max_rows and size <= max_bytes
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return size <= max_bytes
 
 
 def provider_side(providers: DataFrame, columns: list[str], small: bool | None = None) -> DataFrame:

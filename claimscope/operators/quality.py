@@ -186,3 +186,23 @@ def null_profile(df: DataFrame) -> DataFrame:
         .sortWithinPartitions("position")
         .select("column_name", "row_count", "null_count", "distinct_count")
     )
+
+
+def resubmission_by_provider(claims: DataFrame) -> DataFrame:
+    """How much each submitter resends: exact copies and corrected claims per provider_id.
+
+    ``repeated_rows`` counts rows beyond the first of each ``(claim_id,
+    submitted_at)``; ``corrected_claims`` counts claims sent with more than
+    one ``submitted_at``.  Orphan and null provider ids are reported as sent.
+    """
+    versions_ = claims.groupBy("provider_id", "claim_id", "submitted_at").agg(F.count(F.lit(1)).alias("_copies"))
+    per_claim = versions_.groupBy("provider_id", "claim_id").agg(
+        F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions")
+    )
+    out = per_claim.groupBy("provider_id").agg(
+        F.sum("_rows").alias("claim_rows"),
+        F.count(F.lit(1)).alias("distinct_claims"),
+        (F.sum("_rows") - F.sum("_versions")).alias("repeated_rows"),
+        F.count_if(F.col("_versions") > 1).alias("corrected_claims"),
+    )
+    return out.orderBy(F.col("claim_rows").desc(), F.col("provider_id").asc_nulls_first())

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.functions.measures import rate_pct
+from claimscope.functions.measures import millions, rate_pct, spend_cents
 from claimscope.functions.rounding import round_units
 from claimscope.operators.joins import attach_providers
 from claimscope.operators.reports import provider_level
@@ -135,3 +135,31 @@ def top_claims_by_category(claims: DataFrame, k: int = 10) -> DataFrame:
         "diagnosis_category", "rank", "claim_id", "provider_id", "avg_covered_charges"
     ).orderBy(F.col("diagnosis_category").asc_nulls_first(), "rank")
 
+
+
+def provider_yearly_trends(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per provider and discharge year: claims, discharges, payments in millions and rate.
+
+    Claims are aggregated per (provider, year) before the join, so the join
+    sees one row per provider-year.
+    """
+    per_year = (
+        claims.where(F.col("provider_id").isNotNull())
+        .groupBy("provider_id", "discharge_year")
+        .agg(
+            F.count_distinct("claim_id").alias("total_claims"),
+            F.sum("total_discharges").alias("total_patients"),
+            spend_cents().alias("_spend"),
+            F.sum("readmitted_30day").alias("_readm"),
+        )
+    )
+    joined = attach_providers(per_year, providers, ["state"])
+    return joined.select(
+        "provider_id",
+        "state",
+        "discharge_year",
+        "total_claims",
+        "total_patients",
+        millions(F.col("_spend")).alias("total_payments_M"),
+        rate_pct(F.col("_readm"), F.col("total_patients")).alias("readmit_rate_pct"),
+    ).orderBy("provider_id", F.col("discharge_year").asc_nulls_first())

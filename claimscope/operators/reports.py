@@ -369,3 +369,27 @@ def medicare_share_by_category(claims: DataFrame) -> DataFrame:
         share_pct(med, pay).alias("medicare_share_pct"),
     )
     return order_small(out, *_rate_desc("medicare_share_pct", "diagnosis_category"))
+
+
+def readmission_by_state_and_age(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Readmission volume and pooled rate per provider state and patient age group.
+
+    The cut behind the state hotspot: whether a state's excess comes from an
+    older patient mix or from higher rates within each age group.
+    """
+    joined = attach_providers(
+        claims.select("provider_id", "claim_id", "patient_age_group", "total_discharges", "readmitted_30day"),
+        providers,
+        ["state"],
+    )
+    out = joined.groupBy("state", "patient_age_group").agg(
+        F.count_distinct("claim_id").alias("total_claims"),
+        F.sum("total_discharges").alias("total_patients"),
+        F.sum("readmitted_30day").alias("total_readmissions"),
+        readmission_rate().alias("readmission_rate_pct"),
+    )
+    return order_small(
+        out,
+        F.col("state").asc_nulls_first(),
+        *_rate_desc("readmission_rate_pct", "patient_age_group"),
+    )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimscope.operators.joins import fits_in_broadcast
 from claimscope.schema import (
     AGE_GROUPS,
+    DRG_CATALOG_SCHEMA,
     HIGH_RISK_CATEGORIES,
     MONEY,
     PROVIDER_TYPES,
@@ -28,6 +29,21 @@ from claimscope.schema import (
 
 _TWO_53 = 1 << 53
 
+# Default diagnosis-group catalogue for generating a store when none is given:
+# (drg_code, drg_description, diagnosis_category, base_charge, base_pay).
+DEFAULT_DRG_CATALOG = [
+    ("470", "Major Joint Replacement", "Musculoskeletal", 15000, 12000),
+    ("871", "Septicemia w MCC", "Infectious", 45000, 38000),
+    ("291", "Heart Failure w MCC", "Cardiovascular", 35000, 28000),
+    ("392", "Esophagitis/GI", "Gastrointestinal", 12000, 9000),
+    ("641", "Nutritional Disorders", "Metabolic", 18000, 14000),
+    ("193", "COPD w MCC", "Respiratory", 28000, 22000),
+    ("247", "Coronary Bypass w Cath", "Cardiovascular", 85000, 68000),
+    ("682", "Renal Failure w MCC", "Renal", 32000, 25000),
+    ("312", "Syncope & Collapse", "Neurological", 14000, 11000),
+    ("189", "Pulmonary Edema", "Respiratory", 22000, 17000),
+]
+
 # Pricing and readmission rule constants of the generator.
 TEACHING_MULTIPLIER = 1.3
 CHARGE_RANGE = (0.8, 1.4)
@@ -84,6 +100,11 @@ def dense_index(df: DataFrame, key: str, name: str, rows: int) -> DataFrame:
     )
 
 
+def default_drg_catalog(spark: SparkSession) -> DataFrame:
+    """The default ten-group catalogue as a DataFrame with the catalogue schema."""
+    return spark.createDataFrame(DEFAULT_DRG_CATALOG, DRG_CATALOG_SCHEMA)
+
+
 def generate_providers(spark: SparkSession, n: int = 50, seed: int = 42) -> DataFrame:
     """``n`` providers with sequential ids from 1, uniform state and type, 50 to 800 beds."""
     width = max(4, len(str(n)))

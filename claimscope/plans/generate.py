@@ -10,7 +10,7 @@ from claimscope.sources.store import load_tables
 
 def generate_and_load(
     spark: SparkSession,
-    catalog: DataFrame,
+    catalog: DataFrame | None,
     root: str,
     n_providers: int = 50,
     n_claims: int = 1000,
@@ -18,9 +18,11 @@ def generate_and_load(
 ) -> DataFrame:
     """Generate providers and claims over ``catalog``, check both keys, write both to ``root``.
 
-    Returns ``(table_name, row_count)``.  Same parameters, same tables, on
+    ``catalog=None`` uses the built-in ten-group catalogue.  Returns
+    ``(table_name, row_count)``.  Same parameters, same tables, on
     any layout; a rerun replaces the earlier tables.
     """
+    catalog = catalog if catalog is not None else synth.default_drg_catalog(spark)
     providers = synth.generate_providers(spark, n_providers, seed)
     claims = synth.generate_claims(spark, providers, catalog, n_claims, seed, with_arrival=True)
     report = load_tables(spark, claims, providers, root)

@@ -354,3 +354,18 @@ def stream_current_claims(spark: SparkSession, root: str, out: str | None = None
 def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
     """Expected readmission rate of every current claim, from a model fitted on the store."""
     return risk.readmission_risk(*both(spark, root))
+
+
+# Further cuts --------------------------------------------------------------------
+
+
+def readmission_by_state_and_age(spark: SparkSession, root: str) -> DataFrame:
+    return reports.readmission_by_state_and_age(*both(spark, root))
+
+
+def provider_yearly_trends(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.provider_yearly_trends(*both(spark, root))
+
+
+def resubmission_by_provider(spark: SparkSession, root: str) -> DataFrame:
+    return quality.resubmission_by_provider(claims_of(spark, root))

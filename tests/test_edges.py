@@ -91,3 +91,21 @@ def test_exact_rounding_survives_halves_that_doubles_get_wrong(spark):
     assert df.agg(mean_money("x")).first()[0] == 1.01
     neg = spark.createDataFrame([(Decimal("-1.00"),), (Decimal("-1.01"),)], "x decimal(12,2)")
     assert neg.agg(mean_money("x")).first()[0] == -1.01
+
+
+def test_shuffle_join_path_gives_the_same_answers(spark, medium_store):
+    from claimscope.operators.joins import attach_providers, fits_in_broadcast
+
+    claims, providers = jobs.both(spark, medium_store)
+    assert fits_in_broadcast(providers.select("provider_id", "state"))
+    assert not fits_in_broadcast(providers.select("provider_id", "state"), max_rows=10)
+    assert not fits_in_broadcast(providers.select("provider_id", "state"), max_bytes=100)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = attach_providers(claims, providers, ["state"], small=False)
+        assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+        broadcast = attach_providers(claims, providers, ["state"], small=True)
+        key = ["claim_id", "submitted_at", "state"]
+        assert sorted(shuffled.select(*key).collect()) == sorted(broadcast.select(*key).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -80,3 +80,12 @@ def test_generate_and_load_writes_a_readable_store_and_replaces_it(spark, small_
     generate.generate_and_load(spark, catalog, scratch, n_providers=40, n_claims=500, seed=1)
     claims, providers = read_store(spark, scratch)
     assert claims.count() == 500
+
+
+def test_default_catalog_generates_a_store(spark, scratch):
+    report = generate.generate_and_load(spark, None, scratch, n_providers=20, n_claims=300, seed=5)
+    assert dict((r["table_name"], r["row_count"]) for r in report.collect()) == {"providers": 20, "claims": 300}
+    claims, _ = read_store(spark, scratch)
+    assert claims.select("drg_code").distinct().count() <= 10
+    late = claims.where(F.year("submitted_at") != F.col("discharge_year") + 1).count()
+    assert late == 0
