@@ -15,4 +15,4 @@ WITH f AS (
            ], lambda x: x IS NOT NULL)) AS reasons
     FROM claims c
 )
-SELECT claim_id, submitted_at, reasons FROM f WHERE len(reasons) > 0
+SELECT claim_id, timezone('UTC', submitted_at) AS submitted_at, reasons FROM f WHERE len(reasons) > 0

@@ -13,6 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Streaming state kept in RocksDB on executor disk rather than in JVM memory,
+# so deduplication state can grow with the number of claims.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "claimscope") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, adaptive execution)."""
@@ -25,6 +29,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "claim
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -1,5 +1,5 @@
 -- Every distinct claims row exactly once: copies collapse, corrections stay as their own rows.
 SELECT DISTINCT claim_id, provider_id, drg_code, drg_description, diagnosis_category, total_discharges,
        avg_covered_charges, avg_total_payments, avg_medicare_payment, readmitted_30day,
-       patient_age_group, discharge_year, submitted_at
+       patient_age_group, discharge_year, timezone('UTC', submitted_at) AS submitted_at
 FROM claims
