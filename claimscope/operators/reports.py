@@ -174,7 +174,7 @@ def claims_flat(claims: DataFrame, providers: DataFrame, ordered: bool = True) -
     ``cost_gap`` is the claim's billed charge minus its Medicare payment and
     ``readmission_rate_pct`` its own readmission rate.  ``ordered=False``
     skips the global sort by ``claim_id`` (a range shuffle of every row) for
-    writers that do not need it.
+    writers that do not need it; rows sharing a claim_id come in no set order.
     """
     joined = attach_providers(
         claims, providers, ["provider_name", "state", "provider_type", "bed_count"]
@@ -201,7 +201,13 @@ def claims_flat(claims: DataFrame, providers: DataFrame, ordered: bool = True) -
         "provider_type",
         "bed_count",
     )
-    return out.orderBy("claim_id") if ordered else out
+    if not ordered:
+        return out
+    # Copies of one claim are identical rows, so a value-based range split
+    # cannot separate them; a per-row position as tiebreak lets the range
+    # partitioner spread even a claim resent millions of times.
+    tiebreak = F.monotonically_increasing_id()
+    return out.withColumn("_row", tiebreak).orderBy("claim_id", "_row").drop("_row")
 
 
 def readmission_by_drg(claims: DataFrame) -> DataFrame:

@@ -202,7 +202,9 @@ def generate_claims(
     indexed_providers = dense_index(provider_rows, "provider_id", "_p", n_providers)
     if fits_in_broadcast(provider_rows):
         indexed_providers = F.broadcast(indexed_providers)
-    indexed_codes = F.broadcast(dense_index(catalog_rows, "drg_code", "_d", n_codes))
+    indexed_codes = dense_index(catalog_rows, "drg_code", "_d", n_codes)
+    if fits_in_broadcast(catalog_rows):
+        indexed_codes = F.broadcast(indexed_codes)
 
     width = max(5, len(str(n)))
     num = F.col("id")

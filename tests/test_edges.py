@@ -109,3 +109,38 @@ def test_shuffle_join_path_gives_the_same_answers(spark, medium_store):
         assert sorted(shuffled.select(*key).collect()) == sorted(broadcast.select(*key).collect())
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_claim_holding_a_third_of_rows_stays_correct(spark, small_store):
+    from claimscope.operators import quality, versions
+
+    claims = jobs.claims_of(spark, small_store)
+    n = claims.count()
+    hot = claims.where(F.col("claim_id") == claims.first()["claim_id"]).limit(1)
+    # The hot claim is resent until it is a third of the table.
+    copies = hot.withColumn("_k", F.explode(F.sequence(F.lit(1), F.lit(n // 2)))).drop("_k")
+    skewed = claims.unionByName(copies).repartition(6)
+    current = versions.current_claims(skewed)
+    assert sorted(current.collect()) == sorted(versions.current_claims(claims).collect())
+    plan = _plan(current)
+    assert "partial_max_by" in plan
+    keys = {r["claim_id"]: r["row_count"] for r in quality.check_claim_keys(skewed).collect()}
+    base = {r["claim_id"]: r["row_count"] for r in quality.check_claim_keys(claims).collect()}
+    hot_id = hot.first()["claim_id"]
+    assert keys[hot_id] == base.get(hot_id, 1) + n // 2
+    flat = reports.claims_flat(skewed, jobs.providers_of(spark, small_store))
+    ids = [r["claim_id"] for r in flat.select("claim_id").collect()]
+    assert ids == sorted(ids)
+
+
+def test_hot_provider_reports_match_unskewed_totals(spark, small_store):
+    claims, providers = jobs.both(spark, small_store)
+    top_provider = claims.groupBy("provider_id").count().orderBy(F.desc("count")).first()["provider_id"]
+    hot_rows = claims.where(F.col("provider_id") == top_provider)
+    boosted = claims.unionByName(hot_rows).unionByName(hot_rows).unionByName(hot_rows)
+    by_type = reports.provider_type_performance(boosted, providers).agg(F.sum("total_patients")).first()[0]
+    expected = boosted.join(providers.select("provider_id"), "provider_id").agg(F.sum("total_discharges")).first()[0]
+    assert by_type == expected
+    plan = _plan(reports.provider_type_performance(boosted, providers))
+    # Claims are pre-aggregated per provider before the join.
+    assert plan.index("BroadcastHashJoin") < plan.rindex("partial_sum")
