@@ -120,11 +120,18 @@ def validate_claims(claims: DataFrame, providers: DataFrame, catalog: DataFrame)
     lookups are left joins against distinct keys, so no claims row is
     duplicated or lost.
     """
-    known_providers = provider_side(providers.select("provider_id").distinct(), []).select(
+    # Size checks run on the plain projections (answered from file footers);
+    # the distinct key sets can only be smaller.
+    ids = providers.select("provider_id")
+    known_providers = ids.distinct().select(
         F.col("provider_id").alias("_known_provider"), F.lit(True).alias("_has_provider")
     )
-    known_codes = catalog.select(F.col("drg_code").alias("_known_drg")).distinct()
-    known_codes = F.broadcast(known_codes) if fits_in_broadcast(known_codes) else known_codes
+    if fits_in_broadcast(ids):
+        known_providers = F.broadcast(known_providers)
+    codes = catalog.select("drg_code")
+    known_codes = codes.distinct().select(F.col("drg_code").alias("_known_drg"))
+    if fits_in_broadcast(codes):
+        known_codes = F.broadcast(known_codes)
     flagged = claims.join(
         known_providers, F.col("provider_id") == F.col("_known_provider"), "left"
     ).join(known_codes, F.col("drg_code") == F.col("_known_drg"), "left")
