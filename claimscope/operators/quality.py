@@ -15,7 +15,7 @@ from claimscope.operators.joins import fits_in_broadcast, provider_side
 from claimscope.schema import CLAIM_COLUMNS, MONEY_COLUMNS, VALID_AGE_GROUPS
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
+def check_primary_keys(df: DataFrame, key: str) -> DataFrame:
     """Every value of ``key`` found in more than one row, with its row count."""
     return (
         df.groupBy(key)
@@ -27,12 +27,12 @@ def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
 
 def check_claim_keys(claims: DataFrame) -> DataFrame:
     """Every claim_id carried by two or more claims rows, repeats and corrections alike."""
-    return duplicate_keys(claims, "claim_id")
+    return check_primary_keys(claims, "claim_id")
 
 
 def check_provider_keys(providers: DataFrame) -> DataFrame:
     """Every provider_id carried by two or more providers rows."""
-    return duplicate_keys(providers, "provider_id")
+    return check_primary_keys(providers, "provider_id")
 
 
 def check_foreign_keys(claims: DataFrame, providers: DataFrame) -> DataFrame:
