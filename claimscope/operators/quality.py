@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.functions.rounding import ratio_to_double
 from claimscope.operators.joins import fits_in_broadcast, provider_side
 from claimscope.schema import CLAIM_COLUMNS, MONEY_COLUMNS, VALID_AGE_GROUPS
 
@@ -213,3 +214,30 @@ def resubmission_by_provider(claims: DataFrame) -> DataFrame:
         F.count_if(F.col("_versions") > 1).alias("corrected_claims"),
     )
     return out.orderBy(F.col("claim_rows").desc(), F.col("provider_id").asc_nulls_first())
+
+
+# Claims normally arrive within this many days after their discharge year.
+ARRIVAL_WINDOW_DAYS = 100
+
+
+def late_arrival_by_year(claims: DataFrame, window_days: int = ARRIVAL_WINDOW_DAYS) -> DataFrame:
+    """How late claims arrive, per discharge year: the horizon over which reports still change.
+
+    ``lag_days`` is the whole number of days from 1 January after the
+    discharge year to ``submitted_at`` (UTC).  Rows with a null year are
+    counted but have no lag.
+    """
+    year_end = F.make_date((F.col("discharge_year") + 1).cast("int"), F.lit(1), F.lit(1))
+    lag = F.datediff(F.to_date(F.col("submitted_at")), year_end)
+    out = claims.select("discharge_year", lag.alias("lag_days")).groupBy("discharge_year").agg(
+        F.count(F.lit(1)).alias("claim_rows"),
+        F.count_if(F.col("lag_days") > window_days).alias("late_rows"),
+        F.max("lag_days").cast("long").alias("max_lag_days"),
+    )
+    out = out.withColumn(
+        "late_share_pct",
+        ratio_to_double(F.col("late_rows").cast("decimal(38,0)") * 100, F.col("claim_rows"), 2),
+    )
+    return out.select("discharge_year", "claim_rows", "late_rows", "late_share_pct", "max_lag_days").coalesce(
+        1
+    ).sortWithinPartitions(F.col("discharge_year").asc_nulls_first())

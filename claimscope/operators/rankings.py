@@ -163,3 +163,39 @@ def provider_yearly_trends(claims: DataFrame, providers: DataFrame) -> DataFrame
         millions(F.col("_spend")).alias("total_payments_M"),
         rate_pct(F.col("_readm"), F.col("total_patients")).alias("readmit_rate_pct"),
     ).orderBy("provider_id", F.col("discharge_year").asc_nulls_first())
+
+
+# Standard scores above this flag a provider as a readmission outlier.
+OUTLIER_Z = 3.0
+
+
+def readmission_outlier_providers(claims: DataFrame, providers: DataFrame, z: float = OUTLIER_Z) -> DataFrame:
+    """Providers whose pooled readmission rate is above their state's by more than chance.
+
+    ``z_score`` compares the provider's rate with its state's pooled rate
+    under a binomial model of the provider's discharges:
+    ``(p_provider - p_state) / sqrt(p_state * (1 - p_state) / discharges)``,
+    on unrounded rates.  ``flagged`` is true when it exceeds ``z``.  Small
+    providers need a larger excess to be flagged, unlike a plain ranking.
+    """
+    per_provider = attach_providers(provider_level(claims), providers, ["state"]).select(
+        "provider_id", "state", "total_patients", "total_readmissions"
+    )
+    states = per_provider.groupBy(F.col("state").alias("peer_state")).agg(
+        F.sum("total_readmissions").alias("_sr"), F.sum("total_patients").alias("_sd")
+    )
+    joined = per_provider.join(states, F.col("state").eqNullSafe(F.col("peer_state")), "left")
+    p_prov = F.col("total_readmissions") / F.col("total_patients")
+    p_state = F.col("_sr") / F.col("_sd")
+    se = F.sqrt(p_state * (F.lit(1.0) - p_state) / F.col("total_patients"))
+    score = F.when((F.col("total_patients") > 0) & (se > 0), (p_prov - p_state) / se)
+    out = joined.select(
+        "provider_id",
+        "state",
+        "total_patients",
+        rate_pct(F.col("total_readmissions"), F.col("total_patients")).alias("readmit_rate_pct"),
+        rate_pct(F.col("_sr"), F.col("_sd")).alias("state_rate_pct"),
+        F.round(score, 4).alias("z_score"),
+        F.coalesce(score > z, F.lit(False)).alias("flagged"),
+    )
+    return out.orderBy(F.col("z_score").desc_nulls_last(), F.col("provider_id").asc())

@@ -369,3 +369,11 @@ def provider_yearly_trends(spark: SparkSession, root: str) -> DataFrame:
 
 def resubmission_by_provider(spark: SparkSession, root: str) -> DataFrame:
     return quality.resubmission_by_provider(claims_of(spark, root))
+
+
+def readmission_outlier_providers(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.readmission_outlier_providers(*both(spark, root))
+
+
+def late_arrival_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_by_year(claims_of(spark, root))
