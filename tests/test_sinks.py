@@ -77,3 +77,21 @@ def test_validation_splits_every_row(spark, small_store, scratch):
     total = jobs.claims_of(spark, small_store).count()
     assert quarantine.count() + clean.count() == total
     assert quarantine.where(F.size("reasons") == 0).count() == 0
+
+
+def test_bundle_csv_reads_back_with_the_query_schemas(spark, scratch):
+    from claimscope.operators import reports
+
+    claims, providers = golden_tables(spark)
+    # Provider names invented for the test: commas, quotes, outer spaces, Unicode.
+    awkward = providers.withColumn(
+        "provider_name",
+        F.when(F.col("provider_id") == "P0001", ' "Sœurs", Hospital  ').otherwise(F.col("provider_name")),
+    ).withColumn("state", F.when(F.col("provider_id") == "P0005", None).otherwise(F.col("state")))
+    export.export_bundle(spark, claims, awkward, f"{scratch}/csv")
+    expected = reports.state_summary(claims, awkward)
+    back = sinks.read_csv(spark, f"{scratch}/csv/summary_by_state", expected.schema)
+    assert sorted(back.collect(), key=repr) == sorted(expected.collect(), key=repr)
+    flat = reports.claims_flat(claims, awkward)
+    flat_back = sinks.read_csv(spark, f"{scratch}/csv/claims_flat", flat.schema)
+    assert sorted(flat_back.collect(), key=repr) == sorted(flat.collect(), key=repr)
