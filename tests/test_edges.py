@@ -144,3 +144,19 @@ def test_hot_provider_reports_match_unskewed_totals(spark, small_store):
     plan = _plan(reports.provider_type_performance(boosted, providers))
     # Claims are pre-aggregated per provider before the join.
     assert plan.index("BroadcastHashJoin") < plan.rindex("partial_sum")
+
+
+def test_state_report_and_exported_state_table_agree(spark, medium_store):
+    claims, providers = jobs.both(spark, medium_store)
+    r1 = reports.readmission_by_state(claims, providers).select(
+        "state", "total_claims", "total_patients", "total_readmissions", "readmission_rate_pct", "avg_payment"
+    )
+    r7 = reports.state_summary(claims, providers).select(
+        "state",
+        "total_claims",
+        "total_patients",
+        "total_readmissions",
+        "readmission_rate_pct",
+        F.col("avg_total_payment").alias("avg_payment"),
+    )
+    assert r1.collect() == r7.collect()
