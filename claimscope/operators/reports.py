@@ -35,6 +35,40 @@ def _rate_desc(rate: str, *ties: str) -> list:
     return [F.col(rate).desc_nulls_last(), *[F.col(t).asc_nulls_first() for t in ties]]
 
 
+def with_distinct_claims(
+    df: DataFrame,
+    keys: list[str],
+    aggs: list,
+    name: str = "total_claims",
+    null_safe: bool = True,
+) -> DataFrame:
+    """``groupBy(keys).agg(aggs)`` plus ``name``: the exact distinct claim_id count per group.
+
+    The measures are aggregated per group directly, and the distinct count
+    from deduplicated ``(keys, claim_id)`` pairs, then the two group-level
+    results are joined.  A single ``count_distinct`` would carry every
+    measure's buffer through the aggregate keyed by claim id; this way that
+    aggregate, the largest in the plan, holds keys only.  ``null_safe``
+    matches null keys as their own group; without it the keys must be
+    non-null, and the join can reuse both sides' partitioning.
+    """
+    sums = df.groupBy(*keys).agg(*aggs)
+    tagged = [f"_key_{k}" for k in keys]
+    counts = (
+        df.select(*keys, "claim_id")
+        .where(F.col("claim_id").isNotNull())
+        .distinct()
+        .groupBy(*[F.col(k).alias(t) for k, t in zip(keys, tagged)])
+        .agg(F.count(F.lit(1)).alias(name))
+    )
+    cond = None
+    for k, t in zip(keys, tagged):
+        c = F.col(k).eqNullSafe(F.col(t)) if null_safe else F.col(k) == F.col(t)
+        cond = c if cond is None else cond & c
+    joined = sums.join(counts, cond, "left").drop(*tagged)
+    return joined.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
+
+
 def readmission_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Claim volume, discharges, readmission rate and mean payment per provider state."""
     joined = attach_providers(
@@ -44,12 +78,17 @@ def readmission_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
         providers,
         ["state"],
     )
-    out = joined.groupBy("state").agg(
-        F.count_distinct("claim_id").alias("total_claims"),
-        F.sum("total_discharges").alias("total_patients"),
-        F.sum("readmitted_30day").alias("total_readmissions"),
-        readmission_rate().alias("readmission_rate_pct"),
-        mean_money("avg_total_payments").alias("avg_payment"),
+    out = with_distinct_claims(
+        joined,
+        ["state"],
+        [
+            F.sum("total_discharges").alias("total_patients"),
+            F.sum("readmitted_30day").alias("total_readmissions"),
+            readmission_rate().alias("readmission_rate_pct"),
+            mean_money("avg_total_payments").alias("avg_payment"),
+        ],
+    ).select(
+        "state", "total_claims", "total_patients", "total_readmissions", "readmission_rate_pct", "avg_payment"
     )
     return order_small(out, *_rate_desc("readmission_rate_pct", "state"))
 
@@ -73,15 +112,27 @@ def state_summary(claims: DataFrame, providers: DataFrame, distinct_claims: bool
         providers,
         ["state"],
     )
-    n_claims = F.count_distinct("claim_id") if distinct_claims else F.count("claim_id")
-    out = joined.groupBy("state").agg(
-        n_claims.alias("total_claims"),
+    measures = [
         F.sum("total_discharges").alias("total_patients"),
         F.sum("readmitted_30day").alias("total_readmissions"),
         readmission_rate().alias("readmission_rate_pct"),
         mean_money("avg_covered_charges").alias("avg_billed"),
         mean_money("avg_medicare_payment").alias("avg_medicare_paid"),
         mean_money("avg_total_payments").alias("avg_total_payment"),
+    ]
+    if distinct_claims:
+        out = with_distinct_claims(joined, ["state"], measures)
+    else:
+        out = joined.groupBy("state").agg(F.count("claim_id").alias("total_claims"), *measures)
+    out = out.select(
+        "state",
+        "total_claims",
+        "total_patients",
+        "total_readmissions",
+        "readmission_rate_pct",
+        "avg_billed",
+        "avg_medicare_paid",
+        "avg_total_payment",
     )
     return order_small(out, *_rate_desc("readmission_rate_pct", "state"))
 
@@ -117,9 +168,10 @@ def provider_level(claims: DataFrame, distinct_claims: bool = False) -> DataFram
         F.count("avg_total_payments").alias("paid_n"),
         spend_cents().alias("spend_cents"),
     ]
+    known = claims.where(F.col("provider_id").isNotNull())
     if distinct_claims:
-        aggs.insert(0, F.count_distinct("claim_id").alias("total_claims"))
-    return claims.where(F.col("provider_id").isNotNull()).groupBy("provider_id").agg(*aggs)
+        return with_distinct_claims(known, ["provider_id"], aggs, null_safe=False)
+    return known.groupBy("provider_id").agg(*aggs)
 
 
 def _mean_from(sum_col: str, n_col: str):
@@ -212,13 +264,24 @@ def claims_flat(claims: DataFrame, providers: DataFrame, ordered: bool = True) -
 
 def readmission_by_drg(claims: DataFrame) -> DataFrame:
     """Volume, readmission rate and billed and Medicare means per diagnosis-group code."""
-    out = claims.groupBy("drg_code").agg(
-        F.count_distinct("claim_id").alias("total_claims"),
-        F.sum("total_discharges").alias("total_patients"),
-        F.sum("readmitted_30day").alias("total_readmissions"),
-        readmission_rate().alias("readmit_rate_pct"),
-        mean_money("avg_covered_charges").alias("avg_billed"),
-        mean_money("avg_medicare_payment").alias("avg_medicare_paid"),
+    out = with_distinct_claims(
+        claims,
+        ["drg_code"],
+        [
+            F.sum("total_discharges").alias("total_patients"),
+            F.sum("readmitted_30day").alias("total_readmissions"),
+            readmission_rate().alias("readmit_rate_pct"),
+            mean_money("avg_covered_charges").alias("avg_billed"),
+            mean_money("avg_medicare_payment").alias("avg_medicare_paid"),
+        ],
+    ).select(
+        "drg_code",
+        "total_claims",
+        "total_patients",
+        "total_readmissions",
+        "readmit_rate_pct",
+        "avg_billed",
+        "avg_medicare_paid",
     )
     return order_small(out, *_rate_desc("avg_billed", "drg_code"))
 
@@ -238,12 +301,23 @@ def state_year_trends(claims: DataFrame, providers: DataFrame) -> DataFrame:
         providers,
         ["state"],
     )
-    out = joined.groupBy("state", "discharge_year").agg(
-        F.count_distinct("claim_id").alias("total_claims"),
-        F.sum("total_discharges").alias("total_patients"),
-        total_payments_m().alias("total_payments_M"),
-        mean_money("avg_medicare_payment").alias("avg_medicare_payment"),
-        readmission_rate().alias("readmit_rate_pct"),
+    out = with_distinct_claims(
+        joined,
+        ["state", "discharge_year"],
+        [
+            F.sum("total_discharges").alias("total_patients"),
+            total_payments_m().alias("total_payments_M"),
+            mean_money("avg_medicare_payment").alias("avg_medicare_payment"),
+            readmission_rate().alias("readmit_rate_pct"),
+        ],
+    ).select(
+        "state",
+        "discharge_year",
+        "total_claims",
+        "total_patients",
+        "total_payments_M",
+        "avg_medicare_payment",
+        "readmit_rate_pct",
     )
     return order_small(out, F.col("state").asc_nulls_first(), F.col("discharge_year").asc_nulls_first())
 
@@ -388,11 +462,16 @@ def readmission_by_state_and_age(claims: DataFrame, providers: DataFrame) -> Dat
         providers,
         ["state"],
     )
-    out = joined.groupBy("state", "patient_age_group").agg(
-        F.count_distinct("claim_id").alias("total_claims"),
-        F.sum("total_discharges").alias("total_patients"),
-        F.sum("readmitted_30day").alias("total_readmissions"),
-        readmission_rate().alias("readmission_rate_pct"),
+    out = with_distinct_claims(
+        joined,
+        ["state", "patient_age_group"],
+        [
+            F.sum("total_discharges").alias("total_patients"),
+            F.sum("readmitted_30day").alias("total_readmissions"),
+            readmission_rate().alias("readmission_rate_pct"),
+        ],
+    ).select(
+        "state", "patient_age_group", "total_claims", "total_patients", "total_readmissions", "readmission_rate_pct"
     )
     return order_small(
         out,

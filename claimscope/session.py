@@ -18,11 +18,22 @@ from pyspark.sql import SparkSession
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "claimscope") -> SparkSession:
-    """A local session configured the way the jobs expect (UTC, adaptive execution)."""
+def local_session(
+    cores: int = 8,
+    shuffle_partitions: int = 8,
+    app: str = "claimscope",
+    driver_memory: str = "16g",
+) -> SparkSession:
+    """A local session configured the way the jobs expect (UTC, adaptive execution).
+
+    In local mode the driver JVM runs every task, so its heap is the
+    executors' memory: ``driver_memory`` sizes it (it takes effect when this
+    call starts the JVM).
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
