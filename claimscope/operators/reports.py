@@ -478,3 +478,96 @@ def readmission_by_state_and_age(claims: DataFrame, providers: DataFrame) -> Dat
         F.col("state").asc_nulls_first(),
         *_rate_desc("readmission_rate_pct", "patient_age_group"),
     )
+
+
+# Two-sided 95% normal quantile for the readmission rate intervals.
+INTERVAL_Z = 1.96
+
+
+def _states_from_providers(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Per-provider sums joined to the provider's state (one row per provider)."""
+    return attach_providers(provider_level(claims), providers, ["state"])
+
+
+def readmission_rate_intervals(claims: DataFrame, providers: DataFrame, z: float = INTERVAL_Z) -> DataFrame:
+    """Pooled readmission rate per state with its Wilson score interval.
+
+    Treating each discharge as a trial and each readmission as a success,
+    the interval for ``p = r / n`` is
+    ``(p + z²/2n ± z·sqrt(p(1-p)/n + z²/4n²)) / (1 + z²/n)``; unlike the
+    plain normal interval it stays inside [0, 1] and is honest for small
+    states.  ``national_rate_pct`` is the pooled rate of all joined claims,
+    and ``differs_from_national`` is true when the state's interval excludes
+    it, so a ranking of states can be read for which gaps are more than
+    noise.  Bounds are null when a state has no discharges or reports more
+    readmissions than discharges.
+    """
+    per_state = (
+        _states_from_providers(claims, providers)
+        .groupBy("state")
+        .agg(F.sum("total_patients").alias("n"), F.sum("total_readmissions").alias("r"))
+    )
+    everyone = Window.partitionBy()
+    n, r = F.col("n"), F.col("r")
+    valid = (n > 0) & (r >= 0) & (r <= n)
+    p = r / n
+    z2n = F.lit(z) * F.lit(z) / n
+    centre = (p + z2n / 2) / (1 + z2n)
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + z2n / (4 * n)) / (1 + z2n)
+    nat_r, nat_n = F.sum(r).over(everyone), F.sum(n).over(everyone)
+    nat_p = nat_r / nat_n
+    low = F.when(valid, centre - half)
+    high = F.when(valid, centre + half)
+    out = per_state.select(
+        "state",
+        n.alias("total_patients"),
+        r.alias("total_readmissions"),
+        rate_pct(r, n).alias("readmission_rate_pct"),
+        F.round(low * 100, 4).alias("ci_low_pct"),
+        F.round(high * 100, 4).alias("ci_high_pct"),
+        rate_pct(nat_r, nat_n).alias("national_rate_pct"),
+        F.coalesce((nat_p < low) | (nat_p > high), F.lit(False)).alias("differs_from_national"),
+    )
+    return order_small(out, *_rate_desc("readmission_rate_pct", "state"))
+
+
+def payment_gap_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
+    """Billed-minus-Medicare dollars per state, weighted by discharges.
+
+    The per-claim cost gap averages row means; this is the exposure behind
+    it: for every claim with both a billed charge and a Medicare payment,
+    per-discharge amounts times discharges, summed exactly in cents.
+    ``gap_per_discharge`` divides the gap by those claims' discharges, and
+    ``medicare_share_pct`` is Medicare dollars over billed dollars.  Totals
+    are in millions; all values rounded once, half away from zero.
+    """
+    both_known = claims.where(F.col("avg_covered_charges").isNotNull() & F.col("avg_medicare_payment").isNotNull())
+    per_provider = (
+        both_known.where(F.col("provider_id").isNotNull())
+        .groupBy("provider_id")
+        .agg(
+            F.sum("total_discharges").alias("_n"),
+            spend_cents("avg_covered_charges").alias("_billed"),
+            spend_cents("avg_medicare_payment").alias("_medicare"),
+        )
+    )
+    per_state = (
+        attach_providers(per_provider, providers, ["state"])
+        .groupBy("state")
+        .agg(
+            F.sum("_n").alias("total_patients"),
+            F.sum("_billed").cast(WIDE).alias("_billed"),
+            F.sum("_medicare").cast(WIDE).alias("_medicare"),
+        )
+    )
+    gap = F.col("_billed") - F.col("_medicare")
+    out = per_state.select(
+        "state",
+        "total_patients",
+        millions(F.col("_billed")).alias("total_billed_M"),
+        millions(F.col("_medicare")).alias("total_medicare_M"),
+        millions(gap).alias("payment_gap_M"),
+        (round_units(gap, F.col("total_patients")).cast("double") / 100).alias("gap_per_discharge"),
+        share_pct(F.col("_medicare"), F.col("_billed")).alias("medicare_share_pct"),
+    )
+    return order_small(out, F.col("payment_gap_M").desc_nulls_last(), F.col("state").asc_nulls_first())

@@ -377,3 +377,11 @@ def readmission_outlier_providers(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_by_year(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arrival_by_year(claims_of(spark, root))
+
+
+def readmission_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return reports.readmission_rate_intervals(*both(spark, root))
+
+
+def payment_gap_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return reports.payment_gap_by_state(*both(spark, root))
