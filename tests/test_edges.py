@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 from claimscope.operators import insights, rankings, reports
 from claimscope.plans import jobs
 from claimscope.schema import CLAIMS_SCHEMA, PROVIDERS_SCHEMA
-from fixtures import golden_tables
+import datetime
+import math
+from decimal import ROUND_HALF_UP
+
+from fixtures import CATALOG, PROVIDERS, claim_rows, golden_tables
 
 
 def test_empty_input_gives_empty_reports_and_no_findings(spark):
@@ -160,3 +164,75 @@ def test_state_report_and_exported_state_table_agree(spark, medium_store):
         F.col("avg_total_payment").alias("avg_payment"),
     )
     assert r1.collect() == r7.collect()
+
+
+def _with_extra_claims(spark, extra):
+    """Golden tables plus extra claims rows (invented for the tests)."""
+    rows = claim_rows()
+    t = datetime.datetime(2024, 3, 1)
+    for cid, pid, code, d, ch, pay, med, r in extra:
+        desc, cat = CATALOG[code]
+        rows.append((cid, pid, code, desc, cat, d, ch, pay, med, r, "85+", 2022, t))
+    claims = spark.createDataFrame(rows, CLAIMS_SCHEMA)
+    _, providers = golden_tables(spark)
+    return claims, providers
+
+
+def _wilson(r: int, n: int, z: float = 1.96) -> tuple[float, float]:
+    p = r / n
+    centre = (p + z * z / (2 * n)) / (1 + z * z / n)
+    half = z * math.sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n)
+    return centre - half, centre + half
+
+
+def test_rate_intervals_match_a_direct_wilson_computation(spark):
+    # P0004 (TX) reports more readmissions than discharges: rate kept, bounds null.
+    claims, providers = _with_extra_claims(spark, [("C00007", "P0004", "193", 5, None, None, None, 9)])
+    rows = {r["state"]: r for r in reports.readmission_rate_intervals(claims, providers).collect()}
+    assert sorted(rows) == ["MA", "NY", "OH", "TX"]
+    expected = {"OH": (23, 160), "MA": (23, 160), "NY": (4, 40), "TX": (9, 5)}
+    national = 100 * sum(r for r, _ in expected.values()) / sum(n for _, n in expected.values())
+    for state, (r, n) in expected.items():
+        row = rows[state]
+        assert (row["total_readmissions"], row["total_patients"]) == (r, n)
+        assert row["national_rate_pct"] == round(national, 2)
+        if r > n:
+            assert row["ci_low_pct"] is None and row["ci_high_pct"] is None
+            assert row["differs_from_national"] is False
+            continue
+        low, high = _wilson(r, n)
+        assert abs(row["ci_low_pct"] - 100 * low) < 1e-4 and abs(row["ci_high_pct"] - 100 * high) < 1e-4
+        assert 0 <= row["ci_low_pct"] <= row["readmission_rate_pct"] <= row["ci_high_pct"] <= 100
+        assert row["differs_from_national"] == (national < 100 * low or national > 100 * high)
+
+
+def test_payment_gap_weights_by_discharges_and_skips_missing_amounts(spark):
+    # A huge MA claim without a Medicare amount must not move MA's totals.
+    extra = [("C00007", "P0003", "470", 1000, Decimal("50000.00"), Decimal("40000.00"), None, 10)]
+    claims, providers = _with_extra_claims(spark, extra)
+    got = {r["state"]: r for r in reports.payment_gap_by_state(claims, providers).collect()}
+    state_of = {p[0]: p[2] for p in PROVIDERS}
+    sums: dict[str, list] = {}
+    for row in claims.collect():
+        if row["provider_id"] not in state_of or row["avg_covered_charges"] is None or row["avg_medicare_payment"] is None:
+            continue
+        s = sums.setdefault(state_of[row["provider_id"]], [0, Decimal(0), Decimal(0)])
+        s[0] += row["total_discharges"]
+        s[1] += row["avg_covered_charges"] * row["total_discharges"]
+        s[2] += row["avg_medicare_payment"] * row["total_discharges"]
+    assert sorted(got) == sorted(sums)
+
+    def half_up(x: Decimal, places: str) -> float:
+        return float(x.quantize(Decimal(places), rounding=ROUND_HALF_UP))
+
+    for state, (n, billed, medicare) in sums.items():
+        row = got[state]
+        assert row["total_patients"] == n
+        assert row["total_billed_M"] == half_up(billed / 1_000_000, "0.01")
+        assert row["payment_gap_M"] == half_up((billed - medicare) / 1_000_000, "0.01")
+        assert row["gap_per_discharge"] == half_up((billed - medicare) / n, "0.01")
+        assert row["medicare_share_pct"] == half_up(100 * medicare / billed, "0.01")
+    # OH: 100 x 36,000 plus 60 x -899.99 dollars over 160 discharges.
+    assert got["OH"]["gap_per_discharge"] == 22162.50
+    order = [r["state"] for r in reports.payment_gap_by_state(claims, providers).collect()]
+    assert order == sorted(sums, key=lambda s: (-half_up((sums[s][1] - sums[s][2]) / 1_000_000, "0.01"), s))
