@@ -1,16 +1,14 @@
 """Edge cases: empty input, zero denominators, all-null measures, partition counts, plans."""
 
-from decimal import Decimal
+import datetime
+import math
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
 from claimscope.operators import insights, rankings, reports
 from claimscope.plans import jobs
 from claimscope.schema import CLAIMS_SCHEMA, PROVIDERS_SCHEMA
-import datetime
-import math
-from decimal import ROUND_HALF_UP
-
 from fixtures import CATALOG, PROVIDERS, claim_rows, golden_tables
 
 
