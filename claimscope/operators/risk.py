@@ -139,9 +139,33 @@ def fit(train: DataFrame, prior: float = PRIOR_DISCHARGES) -> RateModel:
     return RateModel(overall=overall, tables=tables)
 
 
-def readmission_risk(claims: DataFrame, providers: DataFrame) -> DataFrame:
-    """Fit on current, eligible, not held-out claims; score every current claim."""
-    rows = model_input(claims, providers)
+# Columns the fit and the scoring read.
+MODEL_COLUMNS = [
+    "claim_id",
+    "drg_code",
+    "diagnosis_category",
+    "patient_age_group",
+    "provider_type",
+    "discharge_year",
+    "total_discharges",
+    "readmitted_30day",
+]
+
+
+def readmission_risk(claims: DataFrame, providers: DataFrame, staging: str | None = None) -> DataFrame:
+    """Fit on current, eligible, not held-out claims; score every current claim.
+
+    The fit reads its input once per hierarchy level and the scoring once
+    more.  With ``staging`` (a folder on shared storage), the current claim
+    versions are written there once as Parquet and every later step scans
+    that table, so the versions aggregate over the whole claims table runs
+    once and a lost executor recomputes from the written table, not from
+    the raw claims.
+    """
+    rows = model_input(claims, providers).select(*MODEL_COLUMNS)
+    if staging is not None:
+        rows.write.mode("overwrite").parquet(staging)
+        rows = rows.sparkSession.read.schema(rows.schema).parquet(staging)
     model = fit(rows.where(~held_out(F.col("claim_id"))))
     return model.score(rows).select("claim_id", "predicted_rate_pct")
 

@@ -351,9 +351,13 @@ def stream_current_claims(spark: SparkSession, root: str, out: str | None = None
 # Readmission risk ----------------------------------------------------------------
 
 
-def readmission_risk_model(spark: SparkSession, root: str) -> DataFrame:
-    """Expected readmission rate of every current claim, from a model fitted on the store."""
-    return risk.readmission_risk(*both(spark, root))
+def readmission_risk_model(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+    """Expected readmission rate of every current claim, from a model fitted on the store.
+
+    The model's input (current claim versions with provider types) is staged
+    under ``staging``, by default a new folder under the checkpoint folder.
+    """
+    return risk.readmission_risk(*both(spark, root), staging=staging or work_dir(spark, "risk_input"))
 
 
 # Further cuts --------------------------------------------------------------------

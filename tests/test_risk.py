@@ -14,6 +14,13 @@ def test_model_scores_every_current_claim_within_range(spark, small_store):
     assert bounds[0] >= 0 and bounds[1] <= 100 and bounds[2] == 0
 
 
+def test_staged_input_gives_the_same_scores(spark, small_store, scratch):
+    claims, providers = jobs.both(spark, small_store)
+    direct = risk.readmission_risk(claims, providers)
+    staged = risk.readmission_risk(claims, providers, staging=f"{scratch}/risk_input")
+    assert sorted(direct.collect()) == sorted(staged.collect())
+
+
 def test_model_beats_category_baseline_on_held_out_claims(spark, medium_store):
     claims, providers = jobs.both(spark, medium_store)
     rows = risk.model_input(claims, providers)
