@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.operators.joins import attach_providers, order_small
+from claimscope.operators.joins import fits_in_broadcast, order_small, provider_side
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -18,14 +18,47 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_claims_by_state(claims: DataFrame, providers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct claims per state, with exact discharges."""
-    joined = attach_providers(
-        claims.select("provider_id", "claim_id", "total_discharges"), providers, ["state"]
+# Register-count exponent of the per-provider sketches (2^14 registers, about 0.8% error).
+SKETCH_LG_K = 14
+
+
+def approx_claims_by_state(
+    claims: DataFrame, providers: DataFrame, rsd: float = DISTINCT_RSD, small: bool | None = None
+) -> DataFrame:
+    """Estimated distinct claims per state, with exact discharges.
+
+    When the provider side is proven small (or ``small`` is true), claims
+    rows are joined to it by broadcast and one HyperLogLog++ buffer per state
+    is merged map side.  Otherwise, rather than shuffling every claims row
+    to a provider-keyed join, claims are first reduced to one mergeable HLL
+    sketch and one discharge sum per provider; only those rows meet the
+    providers table, and the sketches are unioned per state.
+    """
+    if small is None:
+        small = fits_in_broadcast(providers.select("provider_id", "state"))
+    side = provider_side(providers, ["state"], small)
+    if small:
+        joined = claims.select("provider_id", "claim_id", "total_discharges").join(side, "provider_id")
+        out = joined.groupBy("state").agg(
+            F.approx_count_distinct("claim_id", rsd).alias("approx_claims"),
+            F.sum("total_discharges").alias("total_patients"),
+        )
+        return order_small(out, F.col("state").asc_nulls_first())
+    per_provider = (
+        claims.where(F.col("provider_id").isNotNull())
+        .groupBy("provider_id")
+        .agg(
+            F.hll_sketch_agg("claim_id", SKETCH_LG_K).alias("_sketch"),
+            F.sum("total_discharges").alias("_n"),
+        )
+    )
+    per_state = (
+        per_provider.join(side, "provider_id")
+        .groupBy("state")
+        .agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_n").alias("total_patients"))
     )
-    out = joined.groupBy("state").agg(
-        F.approx_count_distinct("claim_id", rsd).alias("approx_claims"),
-        F.sum("total_discharges").alias("total_patients"),
+    out = per_state.select(
+        "state", F.hll_sketch_estimate("_sketch").alias("approx_claims"), "total_patients"
     )
     return order_small(out, F.col("state").asc_nulls_first())
 

@@ -44,3 +44,22 @@ def test_quantiles_are_values_with_ranks_near_target(spark, medium_store):
             lo, hi = match["lo"], match["hi"]
             gap = 0 if lo <= target <= hi else min(abs(lo - target), abs(hi - target))
             assert gap <= max(1, 0.01 * n)
+
+
+def test_approx_claims_without_broadcast_use_per_provider_sketches_within_bounds(spark, medium_store):
+    claims, providers = jobs.both(spark, medium_store)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sketched = approx.approx_claims_by_state(claims, providers, small=False)
+        plan = sketched._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan
+        est = {r["state"]: r for r in sketched.collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    exact = {r["state"]: r for r in reports.readmission_by_state(claims, providers).collect()}
+    assert set(est) == set(exact)
+    for state, row in exact.items():
+        bound = 0.05 if row["total_claims"] >= 1000 else 0.20
+        assert abs(est[state]["approx_claims"] - row["total_claims"]) <= bound * row["total_claims"]
+        assert est[state]["total_patients"] == row["total_patients"]
+    assert [f.dataType.simpleString() for f in sketched.schema.fields] == ["string", "bigint", "bigint"]
