@@ -70,3 +70,19 @@ def total_payments_m() -> Column:
 def share_pct(part: Column, whole: Column, places: int = 2) -> Column:
     """100 * part / whole rounded to ``places``; null when ``whole`` is 0 or null."""
     return ratio_to_double(part.cast(WIDE) * 100, whole, places)
+
+
+def wilson_interval(successes: Column, trials: Column, z: float) -> tuple[Column, Column]:
+    """Wilson score interval ``(low, high)`` for the proportion ``successes / trials``.
+
+    ``(p + z²/2n ± z·sqrt(p(1-p)/n + z²/4n²)) / (1 + z²/n)`` with ``p = s / n``;
+    it stays inside [0, 1] and keeps its coverage for small ``n``.  Both
+    bounds are null unless ``0 <= successes <= trials`` and ``trials > 0``.
+    """
+    n, r = trials, successes
+    valid = (n > 0) & (r >= 0) & (r <= n)
+    p = r / n
+    z2n = F.lit(z) * F.lit(z) / n
+    centre = (p + z2n / 2) / (1 + z2n)
+    half = F.lit(z) * F.sqrt(p * (1 - p) / n + z2n / (4 * n)) / (1 + z2n)
+    return F.when(valid, centre - half), F.when(valid, centre + half)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.functions.measures import millions, rate_pct, spend_cents
+from claimscope.functions.measures import millions, rate_pct, spend_cents, wilson_interval
 from claimscope.functions.rounding import round_units
 from claimscope.operators.joins import attach_providers
 from claimscope.operators.reports import provider_level
@@ -199,3 +199,41 @@ def readmission_outlier_providers(claims: DataFrame, providers: DataFrame, z: fl
         F.coalesce(score > z, F.lit(False)).alias("flagged"),
     )
     return out.orderBy(F.col("z_score").desc_nulls_last(), F.col("provider_id").asc())
+
+
+# Two-sided 95% normal quantile for the provider rate intervals.
+PROVIDER_INTERVAL_Z = 1.96
+
+
+def provider_rate_intervals(claims: DataFrame, providers: DataFrame, z: float = PROVIDER_INTERVAL_Z) -> DataFrame:
+    """Each provider's readmission rate with its Wilson interval against its state's pooled rate.
+
+    ``above_state`` is true when the whole interval lies above the state
+    rate and ``below_state`` when it lies below, so only gaps larger than
+    the provider's own sampling noise are called.  Rows are ranked by the
+    interval's lower bound: a provider with few discharges cannot top the
+    list on a lucky rate.  Claims are reduced to one row per provider before
+    the join, and the state rates come from those rows.
+    """
+    per_provider = attach_providers(provider_level(claims), providers, ["state"]).select(
+        "provider_id", "state", "total_patients", "total_readmissions"
+    )
+    states = per_provider.groupBy(F.col("state").alias("peer_state")).agg(
+        F.sum("total_readmissions").alias("_sr"), F.sum("total_patients").alias("_sd")
+    )
+    joined = per_provider.join(states, F.col("state").eqNullSafe(F.col("peer_state")), "left")
+    low, high = wilson_interval(F.col("total_readmissions"), F.col("total_patients"), z)
+    p_state = F.col("_sr") / F.col("_sd")
+    out = joined.select(
+        "provider_id",
+        "state",
+        "total_patients",
+        "total_readmissions",
+        rate_pct(F.col("total_readmissions"), F.col("total_patients")).alias("readmit_rate_pct"),
+        F.round(low * 100, 4).alias("ci_low_pct"),
+        F.round(high * 100, 4).alias("ci_high_pct"),
+        rate_pct(F.col("_sr"), F.col("_sd")).alias("state_rate_pct"),
+        F.coalesce(low > p_state, F.lit(False)).alias("above_state"),
+        F.coalesce(high < p_state, F.lit(False)).alias("below_state"),
+    )
+    return out.orderBy(F.col("ci_low_pct").desc_nulls_last(), F.col("provider_id").asc())

@@ -26,6 +26,7 @@ from claimscope.functions.measures import (
     share_pct,
     spend_cents,
     total_payments_m,
+    wilson_interval,
 )
 from claimscope.functions.rounding import WIDE, ratio_to_double, round_units
 from claimscope.operators.joins import attach_providers, order_small
@@ -509,15 +510,9 @@ def readmission_rate_intervals(claims: DataFrame, providers: DataFrame, z: float
     )
     everyone = Window.partitionBy()
     n, r = F.col("n"), F.col("r")
-    valid = (n > 0) & (r >= 0) & (r <= n)
-    p = r / n
-    z2n = F.lit(z) * F.lit(z) / n
-    centre = (p + z2n / 2) / (1 + z2n)
-    half = F.lit(z) * F.sqrt(p * (1 - p) / n + z2n / (4 * n)) / (1 + z2n)
+    low, high = wilson_interval(r, n, z)
     nat_r, nat_n = F.sum(r).over(everyone), F.sum(n).over(everyone)
     nat_p = nat_r / nat_n
-    low = F.when(valid, centre - half)
-    high = F.when(valid, centre + half)
     out = per_state.select(
         "state",
         n.alias("total_patients"),

@@ -389,3 +389,7 @@ def readmission_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_gap_by_state(spark: SparkSession, root: str) -> DataFrame:
     return reports.payment_gap_by_state(*both(spark, root))
+
+
+def provider_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
+    return rankings.provider_rate_intervals(*both(spark, root))

@@ -234,3 +234,28 @@ def test_payment_gap_weights_by_discharges_and_skips_missing_amounts(spark):
     assert got["OH"]["gap_per_discharge"] == 22162.50
     order = [r["state"] for r in reports.payment_gap_by_state(claims, providers).collect()]
     assert order == sorted(sums, key=lambda s: (-half_up((sums[s][1] - sums[s][2]) / 1_000_000, "0.01"), s))
+
+
+def test_provider_rate_intervals_match_a_direct_wilson_computation(spark):
+    # P0004 (TX) reports more readmissions than discharges: no bounds, never flagged.
+    claims, providers = _with_extra_claims(spark, [("C00007", "P0004", "193", 5, None, None, None, 9)])
+    rows = rankings.provider_rate_intervals(claims, providers).collect()
+    got = {r["provider_id"]: r for r in rows}
+    expected = {"P0001": (20, 100, "OH"), "P0002": (3, 60, "OH"), "P0003": (23, 160, "MA"), "P0004": (9, 5, "TX"), "P0005": (4, 40, "NY")}
+    assert sorted(got) == sorted(expected)
+    state_rate = {}
+    for r, n, state in expected.values():
+        sr, sn = state_rate.get(state, (0, 0))
+        state_rate[state] = (sr + r, sn + n)
+    for pid, (r, n, state) in expected.items():
+        row = got[pid]
+        sr, sn = state_rate[state]
+        assert row["state_rate_pct"] == round(100 * sr / sn, 2)
+        if r > n:
+            assert row["ci_low_pct"] is None and not row["above_state"] and not row["below_state"]
+            continue
+        low, high = _wilson(r, n)
+        assert abs(row["ci_low_pct"] - 100 * low) < 1e-4 and abs(row["ci_high_pct"] - 100 * high) < 1e-4
+        assert row["above_state"] == (low > sr / sn) and row["below_state"] == (high < sr / sn)
+    lows = [r["ci_low_pct"] for r in rows if r["ci_low_pct"] is not None]
+    assert lows == sorted(lows, reverse=True) and rows[-1]["provider_id"] == "P0004"
