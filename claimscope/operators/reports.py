@@ -229,6 +229,15 @@ def claims_flat(claims: DataFrame, providers: DataFrame, ordered: bool = True) -
     skips the global sort by ``claim_id`` (a range shuffle of every row) for
     writers that do not need it; rows sharing a claim_id come in no set order.
     """
+    if ordered:
+        # Copies of one claim are identical rows, so a value-based range split
+        # cannot separate them; a per-row position as tiebreak lets the range
+        # partitioner spread even a claim resent millions of times.  It is
+        # taken on the claims input, before the join: a scan's partitions and
+        # row order are fixed when the plan is made, so a recomputed task
+        # assigns every row the same position, while row order after a
+        # shuffle join depends on fetch order.
+        claims = claims.withColumn("_row", F.monotonically_increasing_id())
     joined = attach_providers(
         claims, providers, ["provider_name", "state", "provider_type", "bed_count"]
     )
@@ -253,14 +262,11 @@ def claims_flat(claims: DataFrame, providers: DataFrame, ordered: bool = True) -
         "state",
         "provider_type",
         "bed_count",
+        *(["_row"] if ordered else []),
     )
     if not ordered:
         return out
-    # Copies of one claim are identical rows, so a value-based range split
-    # cannot separate them; a per-row position as tiebreak lets the range
-    # partitioner spread even a claim resent millions of times.
-    tiebreak = F.monotonically_increasing_id()
-    return out.withColumn("_row", tiebreak).orderBy("claim_id", "_row").drop("_row")
+    return out.orderBy("claim_id", "_row").drop("_row")
 
 
 def readmission_by_drg(claims: DataFrame) -> DataFrame:
