@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.measures import millions, rate_pct, spend_cents, wilson_interval
 from claimscope.functions.rounding import round_units
-from claimscope.operators.joins import attach_providers
+from claimscope.operators.joins import attach_providers, order_small
 from claimscope.operators.reports import provider_level
 
 
@@ -131,9 +131,11 @@ def top_claims_by_category(claims: DataFrame, k: int = 10) -> DataFrame:
         F.col("avg_covered_charges").desc(), F.col("claim_id").asc()
     )
     ranked = per_claim.withColumn("rank", F.row_number().over(by_category).cast("long"))
-    return ranked.where(F.col("rank") <= k).select(
+    top = ranked.where(F.col("rank") <= k).select(
         "diagnosis_category", "rank", "claim_id", "provider_id", "avg_covered_charges"
-    ).orderBy(F.col("diagnosis_category").asc_nulls_first(), "rank")
+    )
+    # At most k rows per category: sorted in one partition, no sampling job.
+    return order_small(top, F.col("diagnosis_category").asc_nulls_first(), F.col("rank"))
 
 
 
