@@ -73,7 +73,7 @@ def top_cost_providers_by_state(claims: DataFrame, providers: DataFrame, k: int
         F.col("avg_billed").desc_nulls_last(), F.col("provider_id").asc()
     )
     ranked = out.withColumn("rank", F.row_number().over(by_state).cast("long"))
-    return ranked.where(F.col("rank") <= k).select(
+    top = ranked.where(F.col("rank") <= k).select(
         "state",
         "rank",
         "provider_id",
@@ -83,7 +83,9 @@ def top_cost_providers_by_state(claims: DataFrame, providers: DataFrame, k: int
         "total_patients",
         "avg_billed",
         "readmit_rate_pct",
-    ).orderBy(F.col("state").asc_nulls_first(), "rank")
+    )
+    # At most k rows per state: sorted in one partition, no sampling job.
+    return order_small(top, F.col("state").asc_nulls_first(), F.col("rank"))
 
 
 def provider_rate_vs_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
