@@ -1,8 +1,10 @@
 """Approximate aggregates for very large tables.
 
-Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna style
-sketch behind ``percentile_approx``; both merge map-side partial sketches,
-so their memory per group stays fixed however many rows a group holds.
+Distinct counts use HyperLogLog++ (or, when claims must be reduced per
+provider before the join, mergeable HLL sketches unioned per state) and
+quantiles the Greenwald-Khanna style sketch behind ``percentile_approx``;
+all merge map-side partial sketches, so their memory per group stays fixed
+however many rows a group holds.
 """
 
 from __future__ import annotations
