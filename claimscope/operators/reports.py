@@ -391,20 +391,39 @@ def provider_type_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame
 def readmission_rollup(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Readmission volume and rate at three levels: state and type, state, and all.
 
-    One ``rollup`` pass; ``grouping_id`` tells a real null state or type at a
-    finer level apart from the rolled-up rows.
+    ``grouping_id`` tells a real null state or type at a finer level apart
+    from the rolled-up rows.  The sums roll up from one row per provider;
+    only the distinct claim counts roll up claim rows, and that rollup
+    carries keys alone.  The two small results are joined per level.
     """
-    joined = attach_providers(
-        claims.select("provider_id", "claim_id", "total_discharges", "readmitted_30day"),
-        providers,
-        ["state", "provider_type"],
+    keys = ["state", "provider_type"]
+    measures = (
+        attach_providers(provider_level(claims), providers, keys)
+        .rollup(*keys)
+        .agg(
+            F.grouping_id().alias("gid"),
+            F.sum("total_patients").alias("total_patients"),
+            F.sum("total_readmissions").alias("total_readmissions"),
+        )
     )
-    out = joined.rollup("state", "provider_type").agg(
-        F.grouping_id().alias("gid"),
+    ids = attach_providers(claims.select("provider_id", "claim_id"), providers, keys)
+    counts = ids.rollup(*keys).agg(
+        F.grouping_id().alias("_gid"),
         F.count_distinct("claim_id").alias("total_claims"),
-        F.sum("total_discharges").alias("total_patients"),
-        F.sum("readmitted_30day").alias("total_readmissions"),
-        readmission_rate().alias("readmission_rate_pct"),
+    ).withColumnsRenamed({"state": "_state", "provider_type": "_type"})
+    cond = (
+        (F.col("gid") == F.col("_gid"))
+        & F.col("state").eqNullSafe(F.col("_state"))
+        & F.col("provider_type").eqNullSafe(F.col("_type"))
+    )
+    out = measures.join(counts, cond, "left").select(
+        "gid",
+        "state",
+        "provider_type",
+        F.coalesce(F.col("total_claims"), F.lit(0)).cast("long").alias("total_claims"),
+        "total_patients",
+        "total_readmissions",
+        rate_pct(F.col("total_readmissions"), F.col("total_patients")).alias("readmission_rate_pct"),
     )
     level = (
         F.when(F.col("gid") == 0, "state_type").when(F.col("gid") == 1, "state").otherwise("all")
