@@ -96,7 +96,9 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_repeat_words": F.when(F.size(F.array_distinct(h)) < F.size(h), repeat_words(h)).otherwise(0),
         "n_stutters": F.when(F.size(w) > 1, stutters).otherwise(0),
     }
-    return windows.select(*(F.col(f"`{c}`") for c in kept if c not in measures), *(m.cast("long").alias(n) for n, m in measures.items()))
+    # One generated row per document: filters on measurements stay above them, so no text is measured twice.
+    measured = F.struct(*(m.cast("long").alias(n) for n, m in measures.items()))
+    return windows.select(*(F.col(f"`{c}`") for c in kept if c not in measures), F.inline(F.array(measured)))
 
 
 def rule_ledger(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
@@ -120,6 +122,12 @@ def fails(policy: str) -> Column:
     return F.col("failures").bitwiseAND(F.lit(policy_mask(policy)).cast("long")) != 0
 
 
+def passing(docs: DataFrame, policy: str) -> DataFrame:
+    """The rows of ``docs``, with all columns, that no rule of ``policy`` rejects."""
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    return rule_ledger(docs.select(whole, "text")).where(~fails(policy)).select("row.*")
+
+
 def ablation(ledger: DataFrame, policy: str, rules: dict[str, str] = RULES) -> DataFrame:
     """What each rule of a policy contributes.
 

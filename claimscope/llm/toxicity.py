@@ -57,11 +57,12 @@ def sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(4)))
 
 
-def learn_lexicon(rows: DataFrame, size: int = 200, least_share: float = 0.01, least_ratio: float = 8.0) -> frozenset[str]:
+def learn_lexicon(rows: DataFrame, size: int = 200, least_share: float = 0.01, least_docs: int = 3, least_ratio: float = 8.0) -> frozenset[str]:
     """Words, and word beginnings written with a star, that mark toxic documents.
 
-    A term must be in ``least_share`` of the toxic documents and
-    ``least_ratio`` times as frequent there as in the others.
+    A term must be in ``least_share`` of the toxic documents, in at least
+    ``least_docs`` of them, and ``least_ratio`` times as frequent there as in
+    the others.
     """
     toxic, clean = rows.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     if not toxic:
@@ -71,7 +72,7 @@ def learn_lexicon(rows: DataFrame, size: int = 200, least_share: float = 0.01, l
     terms = rows.select("toxic", F.explode(F.array_distinct(F.concat(words, *stems))).alias("term"))
     counts = terms.groupBy("term").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
     ratio = (F.col("in_toxic") / toxic) / ((F.col("in_clean") + 0.5) / (clean + 1))
-    marked = counts.where(F.col("in_toxic") >= least_share * toxic).withColumn("ratio", ratio).where(F.col("ratio") >= least_ratio)
+    marked = counts.where(F.col("in_toxic") >= max(least_docs, least_share * toxic)).withColumn("ratio", ratio).where(F.col("ratio") >= least_ratio)
     best = marked.orderBy(F.desc(F.col("in_toxic") * F.log("ratio")), "term").limit(size)
     return frozenset(r["term"] for r in best.select("term").collect())
 

@@ -19,8 +19,7 @@ TOXIC = 0.5
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    ledger = quality.rule_ledger(docs)
-    return ledger.where(~quality.fails("v1")).select(docs.columns)
+    return quality.passing(docs, "v1")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
