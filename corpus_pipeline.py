@@ -14,7 +14,7 @@ from claimscope.llm import near_duplicates, packing, quality, toxicity
 from claimscope.llm.queries import table, tokenizer
 from claimscope.llm.staging import staged
 
-TOXIC = 0.5
+TOXIC = 0.3
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
