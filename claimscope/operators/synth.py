@@ -79,23 +79,22 @@ def choice(values: list, seed: int, tag: str, *keys: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
 
 
-def dense_index(df: DataFrame, key: str, name: str, rows: int) -> DataFrame:
-    """``df`` with ``name``: each row's 0-based position in ``key`` order.
+def dense_index(df: DataFrame, key: str, name: str, rows: int, bucket_rows: int = 1_000_000) -> DataFrame:
+    """``df`` with ``name``: a 0-based position for each row, without gaps.
 
-    Rows are range-partitioned on ``key`` (about a million per task),
-    numbered within their partition, and offset by the row counts of the
-    partitions before them, so no task ever holds the whole table.
-    ``rows`` is the row count of ``df``, used only to size the partitions.
+    Rows are dealt into buckets of about ``bucket_rows`` by a hash of
+    ``key``, numbered in key order within their bucket, and offset by the row
+    counts of the buckets before it.  Positions depend only on the rows and
+    ``rows`` (the row count of ``df``), and no task holds the whole table.
     """
-    parts = max(1, rows // 1_000_000 + 1)
-    ranged = df.repartitionByRange(parts, key).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_pos", F.row_number().over(Window.partitionBy("_part").orderBy(key)) - 1
-    )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return local.join(F.broadcast(offsets), "_part").select(
+    buckets = rows // bucket_rows + 1
+    dealt = df.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
+    order = Window.partitionBy("_bucket").orderBy(key, *(c for c in df.columns if c != key))
+    local = dealt.withColumn("_pos", F.row_number().over(order) - 1)
+    sizes = dealt.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return local.join(F.broadcast(offsets), "_bucket").select(
         *df.columns, (F.col("_offset") + F.col("_pos")).cast("long").alias(name)
     )
 
@@ -189,7 +188,7 @@ def generate_claims(
 ) -> DataFrame:
     """``n`` claims over the given providers and catalogue, numbered C1..Cn (zero-padded).
 
-    Providers and catalogue rows are drawn by index into their key order;
+    Providers and catalogue rows are drawn by a dense index over their keys;
     the claims are then joined to the drawn rows.  ``with_arrival`` adds a
     ``submitted_at`` in the first 100 days after the discharge year.
     """

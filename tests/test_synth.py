@@ -89,3 +89,11 @@ def test_default_catalog_generates_a_store(spark, scratch):
     assert claims.select("drg_code").distinct().count() <= 10
     late = claims.where(F.year("submitted_at") != F.col("discharge_year") + 1).count()
     assert late == 0
+
+
+def test_dense_index_finds_every_position_once_in_many_buckets(spark):
+    rows = spark.range(5000).select(F.format_string("P%05d", "id").alias("key"), (F.col("id") % 7).alias("other"))
+    indexed = synth.dense_index(rows, "key", "place", 5000, bucket_rows=300)
+    assert sorted(r["place"] for r in indexed.collect()) == list(range(5000))
+    again = synth.dense_index(rows.repartition(3), "key", "place", 5000, bucket_rows=300)
+    assert sorted(indexed.collect()) == sorted(again.collect())
