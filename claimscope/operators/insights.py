@@ -208,9 +208,9 @@ def analysis_findings(
     mean_tenths = round_units(hundredths(F.col("mean_rate_pct")), 10)
     costly = costliest_diagnosis(by_diagnosis)
     costly_detail = F.concat(
-        F.lit("Medicare paid only "),
+        F.lit("Medicare payment "),
         whole_dollars_text(F.col("avg_medicare_paid")),
-        F.lit(" → gap of "),
+        F.lit("; cost gap "),
         whole_dollars_text(F.col("avg_cost_gap")),
     )
     parts = [

@@ -40,8 +40,8 @@ WITH st AS (
     FROM dg_r
 ), f2 AS (
     SELECT 2 AS position, 'costliest_diagnosis' AS finding, diagnosis_category AS subject, CAST(billed_c AS DOUBLE) / 100 AS value,
-           'Medicare paid only ' || (CASE WHEN medicare_d IS NULL THEN NULL ELSE '$' || format('{:,}', CAST(medicare_d AS BIGINT)) END)
-           || ' → gap of ' || (CASE WHEN gap_d IS NULL THEN NULL ELSE '$' || format('{:,}', CAST(gap_d AS BIGINT)) END) AS detail
+           'Medicare payment ' || (CASE WHEN medicare_d IS NULL THEN NULL ELSE '$' || format('{:,}', CAST(medicare_d AS BIGINT)) END)
+           || '; cost gap ' || (CASE WHEN gap_d IS NULL THEN NULL ELSE '$' || format('{:,}', CAST(gap_d AS BIGINT)) END) AS detail
     FROM dg_d WHERE billed_c IS NOT NULL ORDER BY billed_c DESC, diagnosis_category ASC NULLS FIRST LIMIT 1
 ), pt AS (
     SELECT p.provider_type,

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.session import work_dir
 from claimscope.operators.joins import attach_providers, fits_in_broadcast
 from claimscope.operators.versions import current_claims
 
@@ -133,7 +134,10 @@ def fit(train: DataFrame, prior: float = PRIOR_DISCHARGES) -> RateModel:
                 ).drop("diagnosis_category")
             grouped = grouped.withColumn("_prior", F.coalesce(F.col("_prior"), F.lit(overall)))
         rate = (F.col("_r") + F.lit(prior) * F.col("_prior")) / (F.col("_d") + F.lit(prior))
-        table = grouped.select(*keys, rate.alias("rate")).cache()
+        rates = grouped.select(*keys, rate.alias("rate"))
+        path = work_dir(rows.sparkSession, f"rates_{name}")
+        rates.write.parquet(path)
+        table = rows.sparkSession.read.schema(rates.schema).parquet(path)
         tables[name] = table
         parent = (keys, table)
     return RateModel(overall=overall, tables=tables)

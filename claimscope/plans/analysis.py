@@ -1,9 +1,8 @@
 """The analysis run: five reports, four dashboard datasets and the headline findings.
 
-The five reports are small (one row per state, category, type, age group
-or year), so each is computed once and cached; the dashboard datasets and
-findings are then derived from the cached rows instead of re-reading the
-claims for every derived table.
+Every dataset is written under one output folder.  The dashboards and the
+findings are taken from the written reports (one row per state, category,
+type, age group or year), so the claims are read once per report.
 """
 
 from __future__ import annotations
@@ -13,53 +12,47 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from claimscope.operators import insights, reports
+from claimscope.sources.sinks import write_parquet
 
 
 @dataclass
 class AnalysisRun:
-    """Everything one analysis run produces, as DataFrames."""
+    """What one analysis run wrote, read back, and its findings."""
 
     reports: dict[str, DataFrame]
     dashboards: dict[str, DataFrame]
     findings: DataFrame
 
-    def release(self) -> None:
-        """Drop the cached report rows."""
-        for df in self.reports.values():
-            df.unpersist()
 
+def _written(datasets: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    out = {}
+    for name, df in datasets.items():
+        write_parquet(df, f"{folder}/{name}")
+        out[name] = df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+    return out
 
-def run_analysis(claims: DataFrame, providers: DataFrame) -> AnalysisRun:
-    """Compute the five reports once, then the dashboard datasets and four findings."""
-    by_state = reports.readmission_by_state(claims, providers).cache()
-    by_diagnosis = reports.cost_by_diagnosis(claims).cache()
-    by_type = reports.provider_type_performance(claims, providers).cache()
-    by_age = reports.readmission_by_age(claims).cache()
-    by_year = reports.yearly_trends(claims).cache()
-    dashboards = {
-        "state_rate_benchmark": insights.state_rate_benchmark(by_state),
-        "billed_vs_paid": insights.billed_vs_paid(by_diagnosis),
-        "provider_type_rates": insights.provider_type_rates(by_type),
-        "age_group_share": insights.age_group_share(by_age),
-    }
-    findings = (
-        insights.analysis_findings(by_state, by_diagnosis, by_type, by_year)
-        .coalesce(1)
-        .sortWithinPartitions("position")
+
+def run_analysis(claims: DataFrame, providers: DataFrame, out: str) -> AnalysisRun:
+    """Write the reports under ``out/reports`` and the dashboard datasets under ``out/dashboards``."""
+    written = _written(
+        {
+            "readmission_by_state": reports.readmission_by_state(claims, providers),
+            "cost_by_diagnosis": reports.cost_by_diagnosis(claims),
+            "provider_type_performance": reports.provider_type_performance(claims, providers),
+            "readmission_by_age": reports.readmission_by_age(claims),
+            "yearly_trends": reports.yearly_trends(claims),
+        },
+        f"{out}/reports",
     )
-    return AnalysisRun(
-        reports={
-            "readmission_by_state": by_state,
-            "cost_by_diagnosis": by_diagnosis,
-            "provider_type_performance": by_type,
-            "readmission_by_age": by_age,
-            "yearly_trends": by_year,
+    by_state, by_diagnosis, by_type, by_age, by_year = written.values()
+    dashboards = _written(
+        {
+            "state_rate_benchmark": insights.state_rate_benchmark(by_state),
+            "billed_vs_paid": insights.billed_vs_paid(by_diagnosis),
+            "provider_type_rates": insights.provider_type_rates(by_type),
+            "age_group_share": insights.age_group_share(by_age),
         },
-        dashboards=dashboards,
-        findings=findings,
+        f"{out}/dashboards",
     )
-
-
-def claims_analysis(claims: DataFrame, providers: DataFrame) -> DataFrame:
-    """The four headline findings of an analysis run."""
-    return run_analysis(claims, providers).findings
+    findings = insights.analysis_findings(by_state, by_diagnosis, by_type, by_year)
+    return AnalysisRun(written, dashboards, findings.coalesce(1).sortWithinPartitions("position"))

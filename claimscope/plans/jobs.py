@@ -187,9 +187,9 @@ def key_findings(spark: SparkSession, root: str) -> DataFrame:
 # Analysis run -------------------------------------------------------------
 
 
-def claims_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """The four headline findings, with reports and dashboards computed on the way."""
-    return analysis.claims_analysis(*both(spark, root))
+def claims_analysis(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write five reports and four dashboard datasets under ``out``; return the headline findings."""
+    return analysis.run_analysis(*both(spark, root), out or work_dir(spark, "analysis")).findings
 
 
 # Quality checks and current versions ---------------------------------------

@@ -80,5 +80,5 @@ def test_key_findings_has_seven_rows_with_details(spark):
     assert sorted(by_pos) == [1, 2, 3, 4, 5, 6, 7]
     assert by_pos[1]["subject"] == "MA" and by_pos[1]["detail"] == "12.9"
     assert by_pos[2]["subject"] == "Cardiovascular"
-    assert by_pos[2]["detail"] == "Medicare paid only $43,200 → gap of $24,300"
+    assert by_pos[2]["detail"] == "Medicare payment $43,200; cost gap $24,300"
     assert by_pos[4]["subject"] == "2021"

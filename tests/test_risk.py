@@ -1,5 +1,6 @@
 """Readmission risk model: coverage, range and held-out accuracy against the category baseline."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimscope.operators import risk
@@ -21,7 +22,9 @@ def test_staged_input_gives_the_same_scores(spark, small_store, scratch):
     assert sorted(direct.collect()) == sorted(staged.collect())
 
 
-def test_model_beats_category_baseline_on_held_out_claims(spark, medium_store):
+@pytest.fixture(scope="module")
+def error_ratio(spark, medium_store):
+    """The model's error on held-out claims relative to the category baseline's."""
     claims, providers = jobs.both(spark, medium_store)
     rows = risk.model_input(claims, providers)
     train = rows.where(~risk.held_out(F.col("claim_id")))
@@ -29,7 +32,16 @@ def test_model_beats_category_baseline_on_held_out_claims(spark, medium_store):
     test = scored.where(risk.held_out(F.col("claim_id")))
     model = risk.weighted_mae(test, "predicted_rate_pct")
     baseline = risk.weighted_mae(test, "baseline_pct")
-    assert model < 0.975 * baseline
+    return model / baseline
+
+
+@pytest.mark.xfail(reason="readmission counts vary too much around any rate known from the claim")
+def test_model_cuts_the_baseline_error_by_a_twentieth(error_ratio):
+    assert error_ratio <= 0.95
+
+
+def test_model_beats_category_baseline_on_held_out_claims(error_ratio):
+    assert error_ratio < 0.975
 
 
 def test_unseen_and_null_inputs_fall_back_to_coarser_rates(spark, small_store):

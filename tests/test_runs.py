@@ -4,21 +4,38 @@ from pyspark.sql import functions as F
 
 from claimscope.__main__ import available_jobs, main
 from claimscope.operators import insights, reports, versions
-from claimscope.plans import analysis, jobs
+from claimscope.plans import jobs
 
 
-def test_analysis_run_delivers_the_same_tables_as_the_single_queries(spark, small_store):
+def test_analysis_run_writes_the_same_tables_as_the_single_queries(spark, small_store, scratch):
     claims, providers = jobs.both(spark, small_store)
-    run = analysis.run_analysis(claims, providers)
-    try:
-        assert run.reports["readmission_by_state"].collect() == reports.readmission_by_state(claims, providers).collect()
-        assert run.reports["yearly_trends"].collect() == reports.yearly_trends(claims).collect()
-        assert run.dashboards["billed_vs_paid"].collect() == insights.billed_vs_paid(reports.cost_by_diagnosis(claims)).collect()
-        findings = run.findings.collect()
-        assert [r["position"] for r in findings] == [1, 2, 3, 4]
-        assert findings == jobs.key_findings(spark, small_store).where(F.col("position") <= 4).collect()
-    finally:
-        run.release()
+    findings = jobs.claims_analysis(spark, small_store, scratch).collect()
+    assert findings == jobs.key_findings(spark, small_store).where(F.col("position") <= 4).collect()
+    by_diagnosis = reports.cost_by_diagnosis(claims)
+    expected = {
+        "reports/readmission_by_state": reports.readmission_by_state(claims, providers),
+        "reports/cost_by_diagnosis": by_diagnosis,
+        "reports/provider_type_performance": reports.provider_type_performance(claims, providers),
+        "reports/readmission_by_age": reports.readmission_by_age(claims),
+        "reports/yearly_trends": reports.yearly_trends(claims),
+        "dashboards/state_rate_benchmark": jobs.state_rate_benchmark(spark, small_store),
+        "dashboards/billed_vs_paid": insights.billed_vs_paid(by_diagnosis),
+        "dashboards/provider_type_rates": jobs.provider_type_rates(spark, small_store),
+        "dashboards/age_group_share": jobs.age_group_share(spark, small_store),
+    }
+    for name, df in expected.items():
+        assert spark.read.parquet(f"{scratch}/{name}").collect() == df.collect(), name
+
+
+def test_reports_are_fresh_after_an_analysis_run(spark, small_store, scratch):
+    claims, providers = jobs.both(spark, small_store)
+    store = f"{scratch}/store"
+    claims.write.parquet(f"{store}/claims.parquet")
+    providers.write.parquet(f"{store}/providers.parquet")
+    jobs.claims_analysis(spark, store, f"{scratch}/out")
+    half = claims.where("discharge_year < 2022")
+    half.write.mode("overwrite").parquet(f"{store}/claims.parquet")
+    assert jobs.readmission_by_state(spark, store).collect() == reports.readmission_by_state(half, providers).collect()
 
 
 def test_current_claims_is_idempotent(spark, small_store):
