@@ -179,7 +179,8 @@ def readmission_outlier_providers(claims: DataFrame, providers: DataFrame, z: fl
     ``z_score`` compares the provider's rate with its state's pooled rate
     under a binomial model of the provider's discharges:
     ``(p_provider - p_state) / sqrt(p_state * (1 - p_state) / discharges)``,
-    on unrounded rates.  ``flagged`` is true when it exceeds ``z``.  Small
+    on unrounded rates; it is null without discharges or where the state's
+    rate is not between 0 and 1.  ``flagged`` is true when it exceeds ``z``.  Small
     providers need a larger excess to be flagged, unlike a plain ranking.
     """
     per_provider = attach_providers(provider_level(claims), providers, ["state"]).select(
@@ -189,10 +190,10 @@ def readmission_outlier_providers(claims: DataFrame, providers: DataFrame, z: fl
         F.sum("total_readmissions").alias("_sr"), F.sum("total_patients").alias("_sd")
     )
     joined = per_provider.join(states, F.col("state").eqNullSafe(F.col("peer_state")), "left")
-    p_prov = F.col("total_readmissions") / F.col("total_patients")
-    p_state = F.col("_sr") / F.col("_sd")
-    se = F.sqrt(p_state * (F.lit(1.0) - p_state) / F.col("total_patients"))
-    score = F.when((F.col("total_patients") > 0) & (se > 0), (p_prov - p_state) / se)
+    p_prov = F.try_divide("total_readmissions", "total_patients")
+    p_state = F.try_divide("_sr", "_sd")
+    variance = F.try_divide(p_state * (F.lit(1.0) - p_state), F.col("total_patients"))
+    score = F.when(variance > 0, F.try_divide(p_prov - p_state, F.sqrt(F.greatest(variance, F.lit(0.0)))))
     out = joined.select(
         "provider_id",
         "state",
@@ -227,7 +228,7 @@ def provider_rate_intervals(claims: DataFrame, providers: DataFrame, z: float =
     )
     joined = per_provider.join(states, F.col("state").eqNullSafe(F.col("peer_state")), "left")
     low, high = wilson_interval(F.col("total_readmissions"), F.col("total_patients"), z)
-    p_state = F.col("_sr") / F.col("_sd")
+    p_state = F.try_divide("_sr", "_sd")
     out = joined.select(
         "provider_id",
         "state",

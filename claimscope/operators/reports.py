@@ -537,7 +537,7 @@ def readmission_rate_intervals(claims: DataFrame, providers: DataFrame, z: float
     n, r = F.col("n"), F.col("r")
     low, high = wilson_interval(r, n, z)
     nat_r, nat_n = F.sum(r).over(everyone), F.sum(n).over(everyone)
-    nat_p = nat_r / nat_n
+    nat_p = F.try_divide(nat_r, nat_n)
     out = per_state.select(
         "state",
         n.alias("total_patients"),

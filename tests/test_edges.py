@@ -259,3 +259,18 @@ def test_provider_rate_intervals_match_a_direct_wilson_computation(spark):
         assert row["above_state"] == (low > sr / sn) and row["below_state"] == (high < sr / sn)
     lows = [r["ci_low_pct"] for r in rows if r["ci_low_pct"] is not None]
     assert lows == sorted(lows, reverse=True) and rows[-1]["provider_id"] == "P0004"
+
+
+def test_provider_rates_without_discharges_or_above_one(spark):
+    from claimscope.operators import rankings, reports
+
+    providers = spark.createDataFrame([("A", "TX"), ("B", "TX"), ("C", "OH"), ("D", "NY")], "provider_id string, state string")
+    rows = [("1", "A", 0, 0), ("2", "B", 100, 10), ("3", "C", 0, 0), ("4", "D", 10, 20)]
+    claims = spark.createDataFrame(rows, "claim_id string, provider_id string, total_discharges long, readmitted_30day long")
+    for column in ("avg_covered_charges", "avg_total_payments", "avg_medicare_payment"):
+        claims = claims.withColumn(column, F.lit(1).cast("decimal(12,2)"))
+    found = {r["provider_id"]: r for r in rankings.readmission_outlier_providers(claims, providers).collect()}
+    assert {p: found[p]["z_score"] for p in "ABCD"} == {"A": None, "B": 0.0, "C": None, "D": None}
+    assert not any(r["flagged"] for r in found.values())
+    assert rankings.provider_rate_intervals(claims, providers).count() == 4
+    assert reports.readmission_rate_intervals(claims.where("provider_id = 'C'"), providers).count() == 1
