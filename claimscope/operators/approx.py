@@ -1,8 +1,7 @@
 """Approximate aggregates for very large tables.
 
-Distinct counts use HyperLogLog++ (or, when claims must be reduced per
-provider before the join, mergeable HLL sketches unioned per state) and
-quantiles the Greenwald-Khanna style sketch behind ``percentile_approx``;
+Distinct counts use mergeable HyperLogLog sketches and quantiles the
+Greenwald-Khanna style sketch behind ``percentile_approx``;
 all merge map-side partial sketches, so their memory per group stays fixed
 however many rows a group holds.
 """
@@ -12,10 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.operators.joins import fits_in_broadcast, order_small, provider_side
+from claimscope.operators.joins import order_small, provider_side
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -24,28 +21,15 @@ QUANTILE_ACCURACY = 10_000
 SKETCH_LG_K = 14
 
 
-def approx_claims_by_state(
-    claims: DataFrame, providers: DataFrame, rsd: float = DISTINCT_RSD, small: bool | None = None
-) -> DataFrame:
+def approx_claims_by_state(claims: DataFrame, providers: DataFrame, small: bool | None = None) -> DataFrame:
     """Estimated distinct claims per state, with exact discharges.
 
-    When the provider side is proven small (or ``small`` is true), claims
-    rows are joined to it by broadcast and one HyperLogLog++ buffer per state
-    is merged map side.  Otherwise, rather than shuffling every claims row
-    to a provider-keyed join, claims are first reduced to one mergeable HLL
-    sketch and one discharge sum per provider; only those rows meet the
-    providers table, and the sketches are unioned per state.
+    Claims are reduced to one mergeable sketch and one discharge sum per
+    provider; only those rows meet the providers table, and the sketches are
+    unioned per state.  ``small`` chooses the join strategy (by default a
+    size check does) and never changes the estimates.
     """
-    if small is None:
-        small = fits_in_broadcast(providers.select("provider_id", "state"))
     side = provider_side(providers, ["state"], small)
-    if small:
-        joined = claims.select("provider_id", "claim_id", "total_discharges").join(side, "provider_id")
-        out = joined.groupBy("state").agg(
-            F.approx_count_distinct("claim_id", rsd).alias("approx_claims"),
-            F.sum("total_discharges").alias("total_patients"),
-        )
-        return order_small(out, F.col("state").asc_nulls_first())
     per_provider = (
         claims.where(F.col("provider_id").isNotNull())
         .groupBy("provider_id")

@@ -17,9 +17,6 @@ BROADCAST_MAX_ROWS = 2_000_000
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-_SIZE_CHECKS: dict[tuple, bool] = {}
-
-
 def fits_in_broadcast(
     df: DataFrame,
     max_rows: int = BROADCAST_MAX_ROWS,
@@ -32,22 +29,7 @@ def fits_in_broadcast(
     the row bound holds are the row widths summed, again in parallel.
     Strings count their UTF-8 length plus 8 bytes, other columns 8 bytes,
     matching Spark's row layout closely enough to bound it.
-
-    Answers for file-backed frames are remembered per plan and exact input
-    file list: rewriting a table produces new part files, so a changed
-    table is always checked again.
     """
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.semanticHash(), files, max_rows, max_bytes) if files else None
-    if key is not None and key in _SIZE_CHECKS:
-        return _SIZE_CHECKS[key]
-    answer = _measure(df, max_rows, max_bytes)
-    if key is not None:
-        _SIZE_CHECKS[key] = answer
-    return answer
-
-
-def _measure(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
     if df.count() > max_rows:
         return False
     widths = [
