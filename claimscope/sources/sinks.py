@@ -23,6 +23,10 @@ CSV_OPTIONS = {
 }
 
 
+# Stands for quoted empty text while a CSV file is read, so that it differs from a missing value.
+QUOTED_EMPTY = "\x00empty\x00"
+
+
 def _plain_decimals(df: DataFrame) -> DataFrame:
     """Doubles written as plain decimals, never in exponent form, for BI tools.
 
@@ -51,8 +55,14 @@ def write_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV folder written by :func:`write_csv` back with the declared schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read a CSV folder written by :func:`write_csv` back with the declared schema.
+
+    Line breaks inside text, empty text and missing values all come back as
+    they were.
+    """
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine="true", emptyValue=QUOTED_EMPTY).csv(path)
+    texts = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
+    return rows.withColumns({c: F.when(F.col(c) == QUOTED_EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

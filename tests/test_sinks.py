@@ -95,3 +95,9 @@ def test_bundle_csv_reads_back_with_the_query_schemas(spark, scratch):
     flat = reports.claims_flat(claims, awkward)
     flat_back = sinks.read_csv(spark, f"{scratch}/csv/claims_flat", flat.schema)
     assert sorted(flat_back.collect(), key=repr) == sorted(flat.collect(), key=repr)
+
+
+def test_csv_keeps_line_breaks_empty_text_and_nulls(spark, scratch):
+    rows = [("a\nb", ""), ("c\r\nd", None), ("", '"quoted", text'), (None, " x ")]
+    df = spark.createDataFrame(rows, "name string, note string")
+    assert set(map(tuple, sinks.export_csv(spark, df, scratch).collect())) == set(rows)
