@@ -37,13 +37,16 @@ def stream_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_claims_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Claims arriving under ``path`` as a stream, with the declared claims schema."""
-    return (
-        spark.readStream.schema(CLAIMS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(stream_path(path))
-    )
+def read_claims_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Claims arriving under ``path`` as a stream, with the declared claims schema.
+
+    A batch takes all files that have arrived, so a backlog uses the whole
+    cluster; ``files_per_batch`` makes batches smaller.
+    """
+    reader = spark.readStream.schema(CLAIMS_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(path))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -55,7 +58,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def incremental_claims_load(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append newly arrived claims to ``table``, dropping resent copies; return the table.
 
@@ -86,7 +89,7 @@ def stream_state_readmission(
     providers: DataFrame,
     out: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep the readmission-by-state report current as claims arrive; return it.
 
@@ -128,7 +131,7 @@ def stream_state_readmission(
 
 
 def stream_yearly_trends(
-    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the yearly trends report current as claims arrive, late records included."""
     stream = read_claims_stream(spark, source, files_per_batch)
@@ -146,24 +149,29 @@ def stream_yearly_trends(
 
 
 def stream_current_claims(
-    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Upsert arriving claims into a current-version table keyed by claim_id; return it.
 
-    Each batch stores only its own newest row per claim under
-    ``<table>/changes/batch=<id>`` (rewritten whole if the batch is
-    retried, so retries never duplicate).  The current table is the newest
-    row per claim over all stored changes, so an older or equal arrival can
-    never replace a newer one and arrival order does not matter.  At the
-    end of the run it is compacted to ``<table>/current``.
+    Each batch merges its rows with the last current table and keeps the
+    newest row per claim, so arrival order does not matter and earlier
+    changes are not read again.  Batches write to two folders in turn: the
+    table that a batch reads stays whole until the next one is finished, and
+    a retried batch starts from the same table.
     """
-    changes = f"{table}/changes"
 
-    def store_changes(batch: DataFrame, batch_id: int) -> None:
-        latest_versions(batch).write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+    def slot(batch_id: int) -> str:
+        return f"{table}/current_{batch_id % 2}"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*CLAIMS_SCHEMA.fieldNames())
+        if batch_id:
+            rows = rows.union(batch.sparkSession.read.schema(CLAIMS_SCHEMA).parquet(slot(batch_id - 1)))
+        latest_versions(rows).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(slot(batch_id))
 
     stream = read_claims_stream(spark, source, files_per_batch)
-    _run(stream.writeStream.foreachBatch(store_changes), checkpoint)
-    stored = spark.read.schema(CLAIMS_SCHEMA).parquet(changes).select(*CLAIMS_SCHEMA.fieldNames())
-    latest_versions(stored).write.mode("overwrite").parquet(f"{table}/current")
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(f"{table}/current")
+    _run(stream.writeStream.foreachBatch(merge), checkpoint)
+    # The newer of the two tables, told by the batch that wrote it.
+    both = spark.read.option("recursiveFileLookup", "true").schema("batch_id int").parquet(table)
+    last = both.agg(F.max("batch_id")).first()[0] or 0
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(slot(last))

@@ -60,3 +60,22 @@ def test_current_claims_upsert_ignores_arrival_order(spark, small_store, scratch
     out = claims_stream.stream_current_claims(spark, landing, f"{scratch}/table", f"{scratch}/ck")
     expected = versions.current_claims(claims)
     assert sorted(out.collect()) == sorted(expected.collect())
+
+
+def test_one_batch_takes_all_waiting_files(spark, small_store, scratch):
+    claims = jobs.claims_of(spark, small_store)
+    _land(claims, f"{scratch}/landing", 6)
+    seen = []
+    stream = claims_stream.read_claims_stream(spark, f"{scratch}/landing")
+    query = stream.writeStream.option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True)
+    query.foreachBatch(lambda batch, _: seen.append(batch.count())).start().awaitTermination()
+    assert seen == [claims.count()]
+
+
+def test_current_claims_survive_small_batches_and_an_idle_run(spark, small_store, scratch):
+    claims = jobs.claims_of(spark, small_store)
+    _land(claims, f"{scratch}/landing", 5)
+    args = (spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ck")
+    claims_stream.stream_current_claims(*args, files_per_batch=2)
+    out = claims_stream.stream_current_claims(*args)
+    assert sorted(out.collect()) == sorted(versions.current_claims(claims).collect())
