@@ -41,6 +41,8 @@ BASE, RATE, TOP = 1.001, 20.0, 65534
 SLACK = 0.15
 # Rows of a bucket, and shingles of a candidate group, that form one block.
 BUCKET_BLOCK, SHINGLE_BLOCK = 4096, 2_000_000
+# Most rows, of 64 bits each, in the broadcast table that sorts out texts before a shuffle.
+SLOTS = 1 << 18
 
 _random = np.random.default_rng(20)
 _POSITION = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -193,10 +195,25 @@ def similar_sketches(nodes: DataFrame, threshold: float) -> DataFrame:
     return cut_up.groupBy("band", "key", "block", "against").applyInArrow(group, "high long, low long")
 
 
+def likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose 64-bit ``key`` occurs in ``wanted``, and a few others.
+
+    Every wanted key sets one bit of a table with at most ``SLOTS`` rows,
+    which is small enough to broadcast at any input size.  No wanted row is
+    lost; the more keys there are, the more others stay.
+    """
+    slot = F.pmod("key", F.lit(SLOTS)).alias("slot")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(key div {SLOTS}, 64) AS int))")
+    marks = wanted.select(slot, bit.alias("bit")).groupBy("slot").agg(F.bit_or("bit").alias("bits"))
+    placed = rows.select("*", slot).join(F.broadcast(marks), "slot")
+    return placed.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
+
+
 def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The hashes of the full set of every node, read again from one of its documents."""
     wanted = nodes.select(F.col("sample.doc_id").alias("_id"), F.col("sample.text_key").alias("_key"), "node", "group", "shingles")
-    texts = docs.select("doc_id", "text").join(
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", F.xxhash64("text")).alias("key"))
+    texts = likely(keyed, wanted.select(F.xxhash64("_id", "_key").alias("key"))).join(
         wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     )
 

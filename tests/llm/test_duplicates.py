@@ -24,6 +24,16 @@ def test_components_of_chains_stars_and_nothing(spark):
     assert connected_components(spark.createDataFrame([], "high long, low long")).count() == 0
 
 
+def test_prefilter_keeps_every_wanted_key(spark):
+    rows = spark.range(-5000, 5000).selectExpr("xxhash64(id) AS key", "id")
+    wanted = rows.where("id % 50 = 0")
+    found = near_duplicates.likely(rows, wanted.select("key"))
+    ids = [r["id"] for r in found.collect()]
+    assert set(range(-5000, 5000, 50)) <= set(ids)
+    assert len(ids) == len(set(ids)) < 250
+    assert near_duplicates.likely(rows, wanted.select("key").limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("block", [4096, 3])
 def test_documents_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", block)
