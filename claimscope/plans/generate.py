@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.operators import synth
 from claimscope.sources.store import load_tables
+from claimscope.sources.tables import table_path
 
 
 def generate_and_load(
@@ -19,7 +20,7 @@ def generate_and_load(
     """Generate providers and claims over ``catalog``, check both keys, write both to ``root``.
 
     ``catalog=None`` uses the built-in ten-group catalogue.  Returns
-    ``(table_name, row_count)``.  Same parameters, same tables, on
+    ``(table_name, row_count)`` as counted in the stored tables.  Same parameters, same tables, on
     any layout; a rerun replaces the earlier tables.
     """
     catalog = catalog if catalog is not None else synth.default_drg_catalog(spark)
@@ -28,4 +29,6 @@ def generate_and_load(
     report = load_tables(spark, claims, providers, root)
     if not all(r["loaded"] for r in report.select("loaded").collect()):
         raise RuntimeError("generated tables repeat a primary key; nothing was written")
-    return report.select("table_name", "row_count")
+    names = ("providers", "claims")
+    stored = [(name, spark.read.parquet(table_path(root, name)).count()) for name in names]
+    return spark.createDataFrame(stored, report.select("table_name", "row_count").schema)
