@@ -74,10 +74,14 @@ def train(docs: DataFrame, docs_per_language: int = 2000, terms_per_language: in
     language and every prediction is ``und``.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    totals = labelled.groupBy("lang").agg(F.count("*").alias("total"))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    # About twice the rows wanted of each language go on to be ranked, however many there are.
+    drawn = labelled.join(F.broadcast(totals), "lang").where(part * F.col("total") <= 2 * docs_per_language)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
+    ranked = drawn.select("doc_id", "lang").distinct().withColumn("rank", F.row_number().over(order))
     # At most docs_per_language rows of two short columns for each language.
-    ids = F.broadcast(chosen.where(F.col("rank") <= docs_per_language).select("doc_id", "lang").distinct())
+    ids = F.broadcast(ranked.where(F.col("rank") <= docs_per_language).drop("rank"))
     words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term")
     counts = labelled.join(ids, ["doc_id", "lang"]).select("lang", words).groupBy("lang", "term").agg(F.count("*").alias("n"))
     counts = counts.persist()

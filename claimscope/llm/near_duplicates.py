@@ -303,7 +303,7 @@ def deduplicated(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     """
     found = near_duplicates(docs, width, threshold).where("kept")
     row = F.struct("doc_id", "text_key")
-    kept = found.groupBy("class", F.when(F.col("class").isNull(), row)).agg(F.min(row).alias("row")).select("row.*")
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(kept["doc_id"]) & (keyed["_text_key"] == kept["text_key"])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    kept = found.groupBy("class", F.when(F.col("class").isNull(), row)).agg(F.min(row).alias("_row")).select("_row")
+    # One key for both steps, so whole texts are shuffled once.
+    keyed = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
