@@ -29,7 +29,7 @@ from claimscope.functions.measures import (
     wilson_interval,
 )
 from claimscope.functions.rounding import WIDE, ratio_to_double, round_units
-from claimscope.operators.joins import attach_providers, order_small
+from claimscope.operators.joins import attach_providers, order_small, provider_side
 
 
 def _rate_desc(rate: str, *ties: str) -> list:
@@ -42,6 +42,7 @@ def with_distinct_claims(
     aggs: list,
     name: str = "total_claims",
     null_safe: bool = True,
+    measured: DataFrame | None = None,
 ) -> DataFrame:
     """``groupBy(keys).agg(aggs)`` plus ``name``: the exact distinct claim_id count per group.
 
@@ -51,9 +52,10 @@ def with_distinct_claims(
     measure's buffer through the aggregate keyed by claim id; this way that
     aggregate, the largest in the plan, holds keys only.  ``null_safe``
     matches null keys as their own group; without it the keys must be
-    non-null, and the join can reuse both sides' partitioning.
+    non-null, and the join can reuse both sides' partitioning.  With
+    ``measured``, ``aggs`` are taken over that table instead of ``df``.
     """
-    sums = df.groupBy(*keys).agg(*aggs)
+    sums = (df if measured is None else measured).groupBy(*keys).agg(*aggs)
     tagged = [f"_key_{k}" for k in keys]
     counts = (
         df.select(*keys, "claim_id")
@@ -72,21 +74,15 @@ def with_distinct_claims(
 
 def readmission_by_state(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Claim volume, discharges, readmission rate and mean payment per provider state."""
-    joined = attach_providers(
-        claims.select(
-            "provider_id", "claim_id", "total_discharges", "readmitted_30day", "avg_total_payments"
-        ),
+    out = _by_state(
+        claims,
         providers,
-        ["state"],
-    )
-    out = with_distinct_claims(
-        joined,
-        ["state"],
+        (),
         [
-            F.sum("total_discharges").alias("total_patients"),
-            F.sum("readmitted_30day").alias("total_readmissions"),
-            readmission_rate().alias("readmission_rate_pct"),
-            mean_money("avg_total_payments").alias("avg_payment"),
+            F.sum("total_patients").alias("total_patients"),
+            F.sum("total_readmissions").alias("total_readmissions"),
+            _summed_rate().alias("readmission_rate_pct"),
+            _mean_from("paid_cents", "paid_n").alias("avg_payment"),
         ],
     ).select(
         "state", "total_claims", "total_patients", "total_readmissions", "readmission_rate_pct", "avg_payment"
@@ -150,8 +146,8 @@ def cost_by_diagnosis(claims: DataFrame) -> DataFrame:
     return order_small(out, *_rate_desc("avg_billed", "diagnosis_category"))
 
 
-def provider_level(claims: DataFrame, distinct_claims: bool = False) -> DataFrame:
-    """Per-provider partial sums of the claim measures.
+def provider_level(claims: DataFrame, distinct_claims: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
+    """Partial sums of the claim measures per provider, and per group of the columns ``by``.
 
     Aggregating claims by provider before joining the dimension shrinks the
     join to one row per provider and removes the hot provider's skew: the
@@ -172,7 +168,7 @@ def provider_level(claims: DataFrame, distinct_claims: bool = False) -> DataFram
     known = claims.where(F.col("provider_id").isNotNull())
     if distinct_claims:
         return with_distinct_claims(known, ["provider_id"], aggs, null_safe=False)
-    return known.groupBy("provider_id").agg(*aggs)
+    return known.groupBy("provider_id", *by).agg(*aggs)
 
 
 def _mean_from(sum_col: str, n_col: str):
@@ -180,6 +176,22 @@ def _mean_from(sum_col: str, n_col: str):
     return round_units(F.sum(sum_col), F.sum(n_col)).cast("double") / 100
 
 
+def _summed_rate():
+    """Pooled readmission rate from per-provider sums."""
+    return rate_pct(F.sum("total_readmissions"), F.sum("total_patients"))
+
+
+def _by_state(claims: DataFrame, providers: DataFrame, by: tuple[str, ...], aggs: list) -> DataFrame:
+    """``aggs`` over per-provider sums, and distinct claims, per provider state and group of ``by``.
+
+    Only claim ids meet the providers row by row.
+    """
+    states = provider_side(providers, ["state"])
+    ids = claims.select("provider_id", "claim_id", *by).join(states, "provider_id")
+    measured = provider_level(claims, by=by).join(states, "provider_id")
+    return with_distinct_claims(ids, ["state", *by], aggs, measured=measured)
+
+
 def provider_type_performance(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Active providers, discharges, mean charge and Medicare payment, rate per provider type.
 
@@ -295,27 +307,15 @@ def readmission_by_drg(claims: DataFrame) -> DataFrame:
 
 def state_year_trends(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Yearly payment and readmission trends per provider state."""
-    joined = attach_providers(
-        claims.select(
-            "provider_id",
-            "claim_id",
-            "discharge_year",
-            "total_discharges",
-            "readmitted_30day",
-            "avg_total_payments",
-            "avg_medicare_payment",
-        ),
+    out = _by_state(
+        claims,
         providers,
-        ["state"],
-    )
-    out = with_distinct_claims(
-        joined,
-        ["state", "discharge_year"],
+        ("discharge_year",),
         [
-            F.sum("total_discharges").alias("total_patients"),
-            total_payments_m().alias("total_payments_M"),
-            mean_money("avg_medicare_payment").alias("avg_medicare_payment"),
-            readmission_rate().alias("readmit_rate_pct"),
+            F.sum("total_patients").alias("total_patients"),
+            millions(F.sum("spend_cents")).alias("total_payments_M"),
+            _mean_from("medicare_cents", "medicare_n").alias("avg_medicare_payment"),
+            _summed_rate().alias("readmit_rate_pct"),
         ],
     ).select(
         "state",
@@ -483,18 +483,14 @@ def readmission_by_state_and_age(claims: DataFrame, providers: DataFrame) -> Dat
     The cut behind the state hotspot: whether a state's excess comes from an
     older patient mix or from higher rates within each age group.
     """
-    joined = attach_providers(
-        claims.select("provider_id", "claim_id", "patient_age_group", "total_discharges", "readmitted_30day"),
+    out = _by_state(
+        claims,
         providers,
-        ["state"],
-    )
-    out = with_distinct_claims(
-        joined,
-        ["state", "patient_age_group"],
+        ("patient_age_group",),
         [
-            F.sum("total_discharges").alias("total_patients"),
-            F.sum("readmitted_30day").alias("total_readmissions"),
-            readmission_rate().alias("readmission_rate_pct"),
+            F.sum("total_patients").alias("total_patients"),
+            F.sum("total_readmissions").alias("total_readmissions"),
+            _summed_rate().alias("readmission_rate_pct"),
         ],
     ).select(
         "state", "patient_age_group", "total_claims", "total_patients", "total_readmissions", "readmission_rate_pct"
