@@ -3,8 +3,9 @@
 A text's passages are its lines and its paragraphs.  Passage and template
 are normalised to lower-case words and compared as sets of word bigrams.  A
 Dice coefficient of t needs set sizes within a factor of (2 - t) / t, so
-most templates are ruled out by size before any comparison.  Only built-in
-functions are used.
+most templates are ruled out by size before any comparison.  Notices of
+different licences can differ in one word, so the words that tell them apart
+must agree as well.  Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -12,53 +13,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.llm.licence_texts import templates
 from claimscope.llm.quality import let
 
-# Notices as authors put them into documents and source files, by SPDX identifier.
-TEMPLATES: dict[str, tuple[str, ...]] = {
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. "
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in "
-        "writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, "
-        "either express or implied. See the License for the specific language governing permissions and limitations under the License.",
-    ),
-    "MIT": (
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
-        "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
-        "subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or "
-        "substantial portions of the Software.",
-    ),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that "
-        "the above copyright notice and this permission notice appear in all copies.",
-    ),
-    "BSD-3-Clause": ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ),
-    "GPL-2.0-or-later": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-        "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
-    ),
-    "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
-        "file, You can obtain one at https://mozilla.org/MPL/2.0/.",
-    ),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-}
+TEMPLATES = templates()
 DICE = 0.85
+# Words that tell one licence from another with nearly the same notice: names, elements and version numbers (2.0 counts as 2).
+MARKS = (
+    r"(?<![^ ])(?:lesser|library general|affero|free documentation|[al]?gpl(?:v\d\+?)?|apache license|educational community|mozilla public"
+    r"|eclipse public|non ?commercial|nc|share ?alike|sa|no ?deriv\w*|nd|endorse|advertising materials|(?<=or |any )later"
+    r"|0\+|v?[1-9]\+?(?: [1-9]\+?)?)(?![^ ])"
+)
 
 
 def words(text: Column) -> Column:
-    """Lower-case words of letters and digits."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Lower-case words of letters, digits and plus signs, as in ``GPLv2+``."""
+    return F.split(F.trim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}+]+", " "))), " ")
+
+
+def marks(words: Column) -> Column:
+    """The distinguishing words among ``words``, sorted."""
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(F.array_join(words, " "), F.lit(MARKS), F.lit(0))))
+
+
+def agrees(found: Column, wanted: Column) -> Column:
+    """Whether the marks of a passage are those of a template; numbers count only if the template has one."""
+    def numbered(mark: Column) -> Column:
+        return mark.rlike(r"^v?\d")
+
+    return F.when(F.exists(wanted, numbered), found).otherwise(F.filter(found, lambda m: ~numbered(m))) == wanted
 
 
 def bigrams(words: Column) -> Column:
@@ -83,28 +66,26 @@ def scan(docs: DataFrame, templates: dict[str, tuple[str, ...]] = TEMPLATES, dic
     # A fixed number of short texts, hashed once into one row.
     notices = [(name, text) for name, texts in templates.items() for text in texts]
     known = docs.sparkSession.createDataFrame(notices, "licence string, text string")
-    hashed = known.select("licence", words(F.col("text")).alias("words")).select("licence", bigrams(F.col("words")).alias("pairs"))
-    index = hashed.agg(F.collect_list(F.struct("licence", "pairs")).alias("templates"))
+    split = known.select("licence", words(F.col("text")).alias("words"))
+    hashed = split.select("licence", bigrams(F.col("words")).alias("pairs"), marks(F.col("words")).alias("marks"))
+    index = hashed.agg(F.collect_list(F.struct("licence", "pairs", "marks")).alias("templates"))
     least = dice / (2 - dice)
 
-    def compare(passage: Column, pairs: Column) -> Column:
+    def compare(passage: Column, words: Column, pairs: Column) -> Column:
         size = F.size(pairs)
         near = F.filter(
             "templates", lambda t: (size >= least * F.size(t["pairs"])) & (F.size(t["pairs"]) >= least * size) & (size > 0)
         )
-        return F.transform(
-            near,
-            lambda t: F.struct(
-                (2 * F.size(F.array_intersect(t["pairs"], pairs)) / (size + F.size(t["pairs"]))).alias("dice"),
-                t["licence"].alias("licence"),
-                passage.alias("passage"),
-            ),
-        )
+        def alike(t: Column) -> Column:
+            return 2 * F.size(F.array_intersect(t["pairs"], pairs)) / (size + F.size(t["pairs"]))
+
+        same = F.filter(near, lambda t: (alike(t) >= dice) & agrees(marks(words), t["marks"]))
+        return F.transform(same, lambda t: F.struct(alike(t).alias("dice"), t["licence"].alias("licence"), passage.alias("passage")))
 
     def compared(passage: Column) -> Column:
-        return let(words(passage), lambda w: let(bigrams(w), lambda pairs: compare(passage, pairs)))
+        return let(words(passage), lambda w: let(bigrams(w), lambda pairs: compare(passage, w, pairs)))
 
     each = F.flatten(F.transform(passages(F.coalesce("text", F.lit(""))), compared))
-    matches = F.sort_array(F.filter(each, lambda m: m["dice"] >= dice), asc=False)
+    matches = F.sort_array(each, asc=False)
     found = docs.select("doc_id", "text").join(F.broadcast(index)).select("doc_id", F.array_distinct(matches).alias("licences"))
     return found.select("doc_id", "licences", F.get("licences", F.lit(0))["licence"].alias("licence"))

@@ -102,6 +102,32 @@ def test_licences_match_notices_in_lines_only(spark):
     assert found[1]["licences"][0]["passage"] == notice
 
 
+def test_notices_that_differ_in_one_word_keep_their_own_licence(spark):
+    terms = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as " \
+        "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    conditions = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following " \
+        "conditions are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the " \
+        "following disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the " \
+        "following disclaimer in the documentation and/or other materials provided with the distribution."
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "This work is licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+        "This work is licensed under the GNU General Public License, version 7.": None,
+        terms.format("Lesser"): "LGPL-3.0-or-later",
+        terms.format("Affero"): "AGPL-3.0-or-later",
+        terms.format(""): "GPL-3.0-or-later",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": "CC-BY-ND-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-SA 2.5.": "CC-BY-SA-2.5",
+        conditions: "BSD-2-Clause",
+        f"{conditions}\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.": "BSD-3-Clause",
+    }
+    found = licences.scan(spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["licence"] for r in found} == dict(enumerate(notices.values()))
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
