@@ -128,6 +128,23 @@ def test_notices_that_differ_in_one_word_keep_their_own_licence(spark):
     assert {r["doc_id"]: r["licence"] for r in found} == dict(enumerate(notices.values()))
 
 
+def test_notices_are_found_among_other_words(spark):
+    texts = {
+        "Copyright 2024 Acme Inc. Licensed under the Apache License, Version 2.0.": [("Apache-2.0", "Licensed under the Apache License, Version 2.0.")],
+        "Copyright (c) 2020 Jane Doe. Released under the MIT License.": [("MIT", "Released under the MIT License.")],
+        "We wrote this in spring. This work is licensed under the GNU General\n# Public License, version 3. It was fun, 5 times.": [
+            ("GPL-3.0-only", "This work is licensed under the GNU General\n# Public License, version 3.")
+        ],
+        "Code: licensed under the GNU General Public License, version 2.1, or so.": [],
+        "The text is licensed under CC BY-SA 4.0. The code is released under the MIT License.": [
+            ("MIT", "released under the MIT License."), ("CC-BY-SA-4.0", "licensed under CC BY-SA 4.0.")
+        ],
+        "İ. Released under the MIT License. " * 3: [("MIT", "Released under the MIT License.")],
+    }
+    found = licences.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: [(x["licence"], x["passage"]) for x in r["licences"]] for r in found} == dict(enumerate(texts.values()))
+
+
 def test_shards_are_even_and_stable(spark):
     names = [f"s{i}" for i in range(10)]
     before, after = sharding.lookup_table(names), sharding.lookup_table(names[:-1])
