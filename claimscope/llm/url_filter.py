@@ -2,13 +2,14 @@
 
 Frequent combinations of URL tokens are mined with FP-growth together with
 the pages' labels.  A combination becomes a rule when enough labelled pages
-hold it (support) and most of them are unwanted (confidence); a rule that a
-shorter one already covers is dropped.  Rules are found through an inverted
+hold it (support), most of them are unwanted (confidence) and chance hardly
+explains it (significance); a rule that a shorter one already covers is dropped.  Rules are found through an inverted
 index on one token of each.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.fpm import FPGrowth
@@ -59,15 +60,30 @@ def tokens(url: Column) -> Column:
     return F.coalesce(F.array_sort(F.array_except(every, F.array(F.lit("path="), F.lit("host0=")))), F.array().cast("array<string>"))
 
 
-def mine(labelled: DataFrame, support: float = 0.005, confidence: float = 0.6) -> DataFrame:
+def evidence(pages: int) -> Column:
+    """Against chance: minus the logarithm of a bound on its probability, for association rules over so many pages.
+
+    By Chernoff's bound, pages drawn at the overall rate reach a rule's share
+    of unwanted ones with a probability of at most exp(-evidence).
+    """
+    share, rate = F.col("confidence"), F.col("confidence") / F.col("lift")
+    wanted = F.when(share < 1, (1 - share) * F.ln((1 - share) / (1 - rate))).otherwise(0)
+    return F.when(F.col("lift") > 1, F.col("support") * pages / share * (share * F.ln("lift") + wanted)).otherwise(0)
+
+
+def mine(labelled: DataFrame, support: float = 0.005, confidence: float = 0.6, significance: float = 0.05) -> DataFrame:
     """Rules from ``url`` and ``unwanted`` (boolean): ``token`` (array), ``confidence``, ``support``.
 
     The number of rules is bounded by ``support``, not by the number of pages.
+    ``significance`` bounds the probability that any rule at all comes from
+    chance, however many combinations are tried.
     """
     items = F.when(F.col("unwanted"), F.array_append("tokens", F.lit(UNWANTED))).otherwise(F.col("tokens"))
     baskets = labelled.where("url IS NOT NULL AND unwanted IS NOT NULL").select(tokens(F.col("url")).alias("tokens"), "unwanted")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets.select(items.alias("items")))
-    rules = model.associationRules.where(F.col("consequent")[0] == UNWANTED)
+    tried = model.freqItemsets.where(~F.array_contains("items", UNWANTED)).count()
+    least = math.log(max(tried, 1) / significance)
+    rules = model.associationRules.where((F.col("consequent")[0] == UNWANTED) & (evidence(baskets.count()) >= least))
     rules = rules.select(F.array_sort("antecedent").alias("token"), "confidence", "support")
     shorter = rules.select(F.col("token").alias("part"), F.explode("token").alias("first")).groupBy("part").agg(F.min("first").alias("first"))
     held = rules.select("token", F.explode("token").alias("first")).join(shorter, "first")

@@ -1,6 +1,7 @@
 """Operators on single texts, against brute force and the tokenizer library. All texts are made up for the tests."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -170,3 +171,14 @@ def test_urls_follow_the_longest_rule_then_mined_ones(spark):
     assert [found[i]["verdict"] for i in range(1, 9)] == ["block", "allow", "allow", "allow", "allow", "block", "allow", "allow"]
     assert [found[i]["rule"] for i in (1, 2, 3, 8)] == ["example.org/es/", "org/", None, "org/"]
     assert (found[1]["host"], found[1]["path"], found[5]["host"]) == ("a.example.org", "/es/1", "")
+
+
+def test_no_url_rules_come_from_chance(spark):
+    # A quarter of the site's pages is unwanted, whatever their URL; all of the shop's are.
+    draw = random.Random(1)
+    words = [a + b for a in "abcdefghij" for b in "klmnopqrst"]
+    site = [(f"http://site.net/{draw.choice(words)}/x{draw.choice(words)}", draw.random() < 0.25) for _ in range(1000)]
+    shop = [(f"http://pills.net/buy/{i}", True) for i in range(30)]
+    assert url_filter.mine(spark.createDataFrame(site, "url string, unwanted boolean")).count() == 0
+    mined = url_filter.mine(spark.createDataFrame(site + shop, "url string, unwanted boolean")).collect()
+    assert {tuple(r["token"]) for r in mined} == {("host1=pills",), ("path=0",), ("path=buy",)}
