@@ -7,7 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import bpe, language, licences, near_duplicates, packing, quality, sharding, toxicity, url_filter, vectors
+from claimscope.llm import (
+    alignment,
+    bpe,
+    collocations,
+    language,
+    licences,
+    near_duplicates,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    toxicity,
+    url_filter,
+    vectors,
+)
+from claimscope.llm.staging import staged
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -121,3 +136,39 @@ def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
     labelled = pages.select("url", number.try_cast("bigint").alias("doc_id"))
     rules = url_filter.mine(labelled.join(labels.select("doc_id", unwanted), "doc_id"))
     return url_filter.judge(pages, URL_RULES, rules)
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language."""
+    return collocations.collocations(table(spark, folder, "documents"), least=100, top=2000)
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary line up in every document.
+
+    ``n_best`` counts the links that are the commonest of their second id in
+    the whole corpus, ``count_sum`` adds up how common each link is there.
+    """
+    files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    groups = alignment.token_groups(table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = staged(groups.select("doc_id", "n_a", "n_b", "n_groups", digest, "pairs"), "aligned")
+    weighed = alignment.weigh_links(aligned, alignment.pair_counts(aligned))
+    return weighed.select(
+        "doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, by pattern and by their likeness to those found by pattern."""
+    found = secrets.scan(table(spark, folder, "documents"))
+
+    def number(kind: str):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != secrets.LIKELY)
+    digest = F.sha2(listed(by_pattern), 256).alias("base_sha256")
+    return found.select("doc_id", *map(number, secrets.KINDS), digest, listed(F.col("spans")).alias("spans"))
