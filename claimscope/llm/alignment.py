@@ -15,7 +15,6 @@ and summed by Spark.
 from __future__ import annotations
 
 import json
-import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,12 +25,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.llm.batches import slices
-from claimscope.llm.bpe import byte_of_character
+from claimscope.llm.bpe import WORDS, byte_of_character
 
 # White space by any library's definition; only a single space between other characters separates stretches.
 SPACE = r"\s\x1c-\x1f\x85"
 RUN_OF_SPACES = regex.compile(rf"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]\Z")
 SINGLE_SPACE = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
+# Texts that are aligned at once; a byte takes about 100 bytes of memory.
+SLICE_BYTES = 2 << 20
 # A linked pair is one number: A's id times this, plus B's id.
 PAIR = 1 << 32
 SCHEMA = "doc_id {}, n_a long, n_b long, n_groups long, groups string, pairs array<long>"
@@ -41,20 +42,16 @@ class Tokenizers:
     """A byte-level vocabulary (A) and a sentence-piece model (B), with the bytes of their tokens."""
 
     def __init__(self, byte_level_file: str, piece_file: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.a = Tokenizer.from_file(byte_level_file)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_file)
         with open(byte_level_file, encoding="utf-8") as f:
             parsed = json.load(f)
         byte, special = byte_of_character(), {t["content"] for t in parsed["added_tokens"]}
-        words = {i: s.encode() if s in special else bytes(byte[c] for c in s) for s, i in parsed["model"]["vocab"].items()}
-        words |= {t["id"]: t["content"].encode() for t in parsed["added_tokens"]}
+        words = {i: bytes(byte[c] for c in s) for s, i in parsed["model"]["vocab"].items() if s not in special}
+        # These vocabularies number tokens in the order of their merges.
+        self.a = tiktoken.Encoding("byte-level", pat_str=WORDS.pattern, mergeable_ranks={s: i for i, s in words.items()}, special_tokens={})
         self.bytes_a = pa.array([words.get(i, b"") for i in range(max(words) + 1)], pa.binary())
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.bytes_b = pa.array(
@@ -63,7 +60,7 @@ class Tokenizers:
 
     def tokens(self, stretches: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """Ids of stretches that begin with a space; the piece model puts that space there itself."""
-        a = [x.ids for x in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
+        a = [self.a.encode_ordinary(s) for s in stretches]
         b = self.b.encode([s[1:] for s in stretches], num_threads=1)
         return pa.array(a, pa.list_(pa.int32())), pa.array(b, pa.list_(pa.int32()))
 
@@ -138,7 +135,7 @@ def token_groups(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Tokenizers(byte_level_file, piece_file)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             lists = stretches_of(batch.column("text"))
             coded = lists.flatten().dictionary_encode()
             found = align(pc.binary_join_element_wise("", coded.dictionary, " "), tokenizers)
