@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import approx, insights, quality, rankings, reports, risk, synth, versions
-from claimscope.plans import analysis, export, generate
+from claimscope.operators import approx, conform, insights, payments, peers, quality, rankings, reports, risk, synth, versions
+from claimscope.plans import analysis, export, generate, refresh
 from claimscope.session import work_dir
 from claimscope.sources import sinks
 from claimscope.sources import store as store_mod
@@ -234,6 +234,29 @@ def current_claims(spark: SparkSession, root: str, out: str | None = None) -> Da
     return scan_claims(spark, out)
 
 
+def claim_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store every version of every claim with its validity under ``out`` and return it read back."""
+    out = out or work_dir(spark, "claim_history")
+    history = versions.claim_history(claims_of(spark, root))
+    write_parquet(history, out)
+    return spark.read.schema(history.schema).parquet(out)
+
+
+def conform_claims(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the current claims with repairable values put right under ``out``; return them read back."""
+    out = out or work_dir(spark, "conformed_claims")
+    claims, providers = both(spark, root)
+    conformed = conform.conform_claims(claims, providers, catalog_of(spark, root))
+    write_parquet(conformed, out)
+    return spark.read.schema(conformed.schema).parquet(out)
+
+
+def refresh_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The regular full run: publish clean claims and BI datasets under ``out``; account for every row received."""
+    claims, providers = both(spark, root)
+    return refresh.refresh_reports(spark, claims, providers, catalog_of(spark, root), out or work_dir(spark, "published"))
+
+
 def current_state_summary(spark: SparkSession, root: str) -> DataFrame:
     claims, providers = both(spark, root)
     needed = claims.select(
@@ -393,3 +416,30 @@ def payment_gap_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def provider_rate_intervals(spark: SparkSession, root: str) -> DataFrame:
     return rankings.provider_rate_intervals(*both(spark, root))
+
+
+# Payments over time ---------------------------------------------------------------
+
+
+def payment_completion(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_completion(claims_of(spark, root))
+
+
+def estimate_final_payments(spark: SparkSession, root: str) -> DataFrame:
+    return payments.estimate_final_payments(claims_of(spark, root))
+
+
+def payment_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return payments.payment_change_drivers(claims_of(spark, root))
+
+
+# Comparison of providers ------------------------------------------------------------
+
+
+def case_mix_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return peers.case_mix_benchmark(*both(spark, root))
+
+
+def provider_peer_groups(spark: SparkSession, root: str, k: int = 5, staging: str | None = None) -> DataFrame:
+    """Providers in ``k`` groups of similar diagnosis mixes; their sums are staged under ``staging``."""
+    return peers.provider_peer_groups(*both(spark, root), staging=staging or work_dir(spark, "provider_mixes"), k=k)
