@@ -200,7 +200,10 @@ def learn_formats(spotted: DataFrame, docs: DataFrame) -> DataFrame:
     """
     value = F.col("span.value")
     labelled = spotted.select(F.explode("spans").alias("span")).where(F.col("span.kind") != LIKELY).select("span.kind", value)
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("text"), F.xxhash64("doc_id")).limit(PLAIN_DOCUMENTS)
+    # A few times the documents needed pass the first test, so that no task ranks many texts.
+    share = 4 * PLAIN_DOCUMENTS / (spotted.count() + 1)
+    key = F.xxhash64("doc_id", "text")
+    some = docs.select("doc_id", "text").where(F.pmod(key, F.lit(2**40)) <= int(share * 2**40)).orderBy(key).limit(PLAIN_DOCUMENTS)
     words = spot(some, 6).select(F.explode("spans").alias("span")).where(F.col("span.kind") == LIKELY).select(F.lit(PLAIN).alias("kind"), value)
     distinct = labelled.union(words).where(F.length("value") <= LONGEST).distinct()
     order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
