@@ -11,6 +11,7 @@ sequence can be short.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 
@@ -25,6 +26,9 @@ from claimscope.llm.staging import staged
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
+# Parts of a lower-case ASCII word that the tokenizer merges apart.  Merging them directly takes half the
+# time of the tokenizer's whole path, which all other words and the names of special tokens need.
+ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 
 def word_codes(tokenizer_file: str) -> ChunkCache:
@@ -40,9 +44,14 @@ def word_codes(tokenizer_file: str) -> ChunkCache:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    merge = tokenizer.model.tokenize
+
     def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        texts = [w.decode() for w in words]
+        simple = [t.isascii() and t.isprintable() and "<|" not in t for t in texts]
+        others = iter(tokenizer.encode_batch_fast([t for t, s in zip(texts, simple) if not s], add_special_tokens=False))
+        ids = ([x.id for part in ASCII_PARTS.findall(t.lower()) for x in merge(part)] if s else next(others).ids for t, s in zip(texts, simple))
+        return [array("I", x).tobytes() for x in ids]
 
     return ChunkCache(encode)
 
