@@ -14,6 +14,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -31,9 +32,13 @@ ID_BYTES = 4
 ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
 
 
+@lru_cache(maxsize=1)
 def word_codes(tokenizer_file: str) -> ChunkCache:
     """Ids of white-space separated words as little-endian 32-bit integers.
 
+    Spark gives a Python process one task after another, so the words known
+    stay for the next task.
+
     Valid for tokenizers that drop white space and never join words, so a
     text's ids are the ids of its words in order.
     """

@@ -56,7 +56,7 @@ def test_packing_keeps_every_id_once_and_fills_sequences(docs):
 def test_word_ids_equal_the_library():
     known = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     draw = random.Random(6)
-    characters = "abcdeftrsABLVE+"+'0123,.!?-_<|>\x00\x01\x1c\x7f\x85\xa0éßİ中🙂"
+    characters = "abcdeftrsABLVE'0123,.!?-_<|>\x00\x01\x1c\x7f\x85\xa0éßİ中🙂"
     words = ["".join(draw.choices(characters, k=draw.randint(1, 9))) for _ in range(5000)] + ["<|endoftext|>", "DON'T", "we'LL've"]
     codes = packing.word_codes(vocabulary("word_bpe_49k.json")).codes([[w.encode()] for w in words])
     assert [np.frombuffer(c, np.uint32).tolist() for c in codes] == [known.encode(w, add_special_tokens=False).ids for w in words]
