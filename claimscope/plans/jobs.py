@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.operators import approx, conform, insights, payments, peers, quality, rankings, reports, risk, synth, versions
+from claimscope.operators import approx, billing, breaks, conform, effects, insights, payments, peers, quality, rankings, reports, risk, synth, versions
 from claimscope.plans import analysis, export, generate, refresh
 from claimscope.session import work_dir
 from claimscope.sources import sinks
@@ -371,6 +371,14 @@ def stream_current_claims(spark: SparkSession, root: str, out: str | None = None
     )
 
 
+def stream_current_state_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream the store's claims into a live readmission-by-state report on current versions under ``out``."""
+    out = out or work_dir(spark, "live_current_report")
+    return claims_stream.stream_current_state_report(
+        spark, table_path(root, "claims"), providers_of(spark, root), f"{out}/sums", f"{out}/_checkpoint"
+    )
+
+
 # Readmission risk ----------------------------------------------------------------
 
 
@@ -443,3 +451,19 @@ def case_mix_benchmark(spark: SparkSession, root: str) -> DataFrame:
 def provider_peer_groups(spark: SparkSession, root: str, k: int = 5, staging: str | None = None) -> DataFrame:
     """Providers in ``k`` groups of similar diagnosis mixes; their sums are staged under ``staging``."""
     return peers.provider_peer_groups(*both(spark, root), staging=staging or work_dir(spark, "provider_mixes"), k=k)
+
+
+def readmission_effects(spark: SparkSession, root: str, staging: str | None = None) -> DataFrame:
+    """What each level of state, hospital type, diagnosis, age and year does to readmissions."""
+    return effects.readmission_effects(*both(spark, root), staging=staging or work_dir(spark, "effect_cells"))
+
+
+# Irregular submissions ---------------------------------------------------------------
+
+
+def suspected_double_billing(spark: SparkSession, root: str, days: int = 60, pct: float = 1.0) -> DataFrame:
+    return billing.suspected_double_billing(claims_of(spark, root), days, pct)
+
+
+def submission_breaks(spark: SparkSession, root: str, min_score: float = 15.0) -> DataFrame:
+    return breaks.submission_breaks(claims_of(spark, root), min_score)

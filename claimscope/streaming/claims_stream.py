@@ -18,10 +18,15 @@ executor disk rather than in memory.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from claimscope.functions.measures import mean_money, readmission_rate, total_payments_m
+from claimscope.functions.measures import mean_money, rate_pct, readmission_rate, total_payments_m
+from claimscope.functions.rounding import round_units
 from claimscope.operators.joins import order_small, provider_side
 from claimscope.operators.versions import latest_versions
 from claimscope.schema import CLAIMS_SCHEMA
@@ -54,6 +59,17 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def _slot(table: str, batch_id: int) -> str:
+    """The folder that a batch writes: two take turns."""
+    return f"{table}/current_{batch_id % 2}"
+
+
+def _last_slot(spark: SparkSession, table: str) -> str:
+    """The newer of the two folders, told by the batch that wrote it."""
+    both = spark.read.option("recursiveFileLookup", "true").schema("batch_id int").parquet(table)
+    return _slot(table, both.agg(F.max("batch_id")).first()[0] or 0)
+
+
 # Incremental load ---------------------------------------------------------------
 
 
@@ -145,6 +161,81 @@ def stream_yearly_trends(
     return order_small(spark.read.parquet(out), F.col("discharge_year").asc_nulls_first())
 
 
+# Live report on current versions -------------------------------------------------
+
+VERSION = "sent long, provider_id string, discharges long, readmissions long, judged long, cents long, paid long"
+CHANGE = "provider_id string, claims long, discharges long, readmissions long, judged long, cents long, paid long"
+VERSION_COLUMNS = [c.split()[0] for c in VERSION.split(", ")]
+SUMS = [c.split()[0] for c in CHANGE.split(", ")][1:]
+
+
+def replace_version(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a claim's newest version; add it to its provider's sums and take out the one it replaces."""
+    versions = (row for rows in batches for row in zip(*(rows[c].tolist() for c in VERSION_COLUMNS)))
+    newest = max(versions, key=lambda row: row[0])
+    known = state.get if state.exists else None
+    if known is None or newest[0] > known[0]:
+        state.update(newest)
+        changes = [(newest[1], 1, *newest[2:])]
+        if known is not None:
+            changes.append((known[1], -1, *(-x for x in known[2:])))
+        yield pd.DataFrame(changes, columns=["provider_id", *SUMS])
+
+
+def current_state_report(sums: DataFrame, providers: DataFrame) -> DataFrame:
+    """Readmission by state from per-provider sums of current claims."""
+    by_state = sums.join(provider_side(providers, ["state"]), "provider_id").groupBy("state").agg(*[F.sum(c).alias(c) for c in SUMS])
+    readmissions = F.when(F.col("judged") > 0, F.col("readmissions"))
+    report = by_state.where("claims > 0").select(
+        "state",
+        F.col("claims").alias("total_claims"),
+        F.col("discharges").alias("total_patients"),
+        readmissions.alias("total_readmissions"),
+        rate_pct(readmissions, F.col("discharges")).alias("readmission_rate_pct"),
+        (round_units(F.col("cents"), F.col("paid")).cast("double") / 100).alias("avg_payment"),
+    )
+    return order_small(report, F.col("readmission_rate_pct").desc_nulls_last(), F.col("state").asc_nulls_first())
+
+
+def stream_current_state_report(
+    spark: SparkSession,
+    source: str,
+    providers: DataFrame,
+    sums: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep readmission by state current while claims arrive, counting each claim's newest version only.
+
+    The stream's state holds every claim's newest version.  A correction
+    emits its own amounts and, with a minus sign, those it replaces, even if
+    they belong to another provider; an older version that arrives late emits
+    nothing.  Each batch adds these changes to small per-provider sums, in
+    two folders by turns, so a retried batch starts from the same sums and
+    readers always find a whole table.
+    """
+    payment = F.col("avg_total_payments")
+    versions = read_claims_stream(spark, source, files_per_batch).select(
+        "claim_id",
+        F.unix_micros("submitted_at").alias("sent"),
+        "provider_id",
+        F.col("total_discharges").alias("discharges"),
+        F.coalesce("readmitted_30day", F.lit(0)).alias("readmissions"),
+        F.col("readmitted_30day").isNotNull().cast("long").alias("judged"),
+        F.coalesce((payment * 100).cast("long"), F.lit(0)).alias("cents"),
+        payment.isNotNull().cast("long").alias("paid"),
+    )
+    changes = versions.groupBy("claim_id").applyInPandasWithState(replace_version, CHANGE, VERSION, "update", GroupStateTimeout.NoTimeout)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.union(batch.sparkSession.read.schema(CHANGE).parquet(_slot(sums, batch_id - 1))) if batch_id else batch
+        total = rows.groupBy("provider_id").agg(*[F.sum(c).alias(c) for c in SUMS])
+        total.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_slot(sums, batch_id))
+
+    _run(changes.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+    return current_state_report(spark.read.schema(CHANGE).parquet(_last_slot(spark, sums)), providers)
+
+
 # Current versions ---------------------------------------------------------------
 
 
@@ -160,18 +251,12 @@ def stream_current_claims(
     a retried batch starts from the same table.
     """
 
-    def slot(batch_id: int) -> str:
-        return f"{table}/current_{batch_id % 2}"
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*CLAIMS_SCHEMA.fieldNames())
         if batch_id:
-            rows = rows.union(batch.sparkSession.read.schema(CLAIMS_SCHEMA).parquet(slot(batch_id - 1)))
-        latest_versions(rows).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(slot(batch_id))
+            rows = rows.union(batch.sparkSession.read.schema(CLAIMS_SCHEMA).parquet(_slot(table, batch_id - 1)))
+        latest_versions(rows).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_slot(table, batch_id))
 
     stream = read_claims_stream(spark, source, files_per_batch)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    # The newer of the two tables, told by the batch that wrote it.
-    both = spark.read.option("recursiveFileLookup", "true").schema("batch_id int").parquet(table)
-    last = both.agg(F.max("batch_id")).first()[0] or 0
-    return spark.read.schema(CLAIMS_SCHEMA).parquet(slot(last))
+    return spark.read.schema(CLAIMS_SCHEMA).parquet(_last_slot(spark, table))

@@ -4,10 +4,11 @@ import datetime
 import math
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimscope.operators import conform, payments, peers, versions
+from claimscope.operators import billing, breaks, conform, payments, peers, versions
 from claimscope.plans import jobs, refresh
 from claimscope.schema import CLAIM_COLUMNS, CLAIMS_SCHEMA, DRG_CATALOG_SCHEMA
 from fixtures import golden_tables
@@ -21,6 +22,7 @@ CASES = {
     "estimate_final_payments": "operators",
     "payment_change_drivers": "operators",
     "case_mix_benchmark": "operators",
+    "suspected_double_billing": "operators",
 }
 
 
@@ -160,3 +162,89 @@ def test_few_distinct_mixes_give_one_group_each(spark, scratch):
     assert group["P0002"] == group["P0003"] and sorted(set(group.values())) == [1, 2, 3]
     pooled = {r["provider_id"]: r["peer_rate_pct"] for r in rows}
     assert math.isclose(pooled["P0002"], 100 * 26 / 220)
+
+
+@pytest.mark.parametrize("store", ["sf0.001", "odd"])
+def test_effects_explain_the_readmissions_of_every_level(spark, data_dir, store):
+    store = str(data_dir / store)
+    rows = jobs.readmission_effects(spark, store).collect()
+    risk = {(r["factor"], r["level"]): r["relative_risk"] for r in rows}
+    factors = ["state", "provider_type", "diagnosis_category", "patient_age_group", "discharge_year"]
+    claims, providers = jobs.both(spark, store)
+    used = versions.current_claims(claims).where("total_discharges > 0 AND readmitted_30day >= 0").join(providers, "provider_id")
+    expected, patients, seen = {}, {}, {}
+    for row in used.select(*[F.col(f).cast("string") for f in factors], "total_discharges", "readmitted_30day").collect():
+        product = row["total_discharges"] * math.prod(risk[f, row[f]] for f in factors)
+        for f in factors:
+            level = (f, row[f])
+            expected[level] = expected.get(level, 0) + product
+            patients[level] = patients.get(level, 0) + row["total_discharges"]
+            seen[level] = seen.get(level, 0) + row["readmitted_30day"]
+    total = {f: sum(v for (g, _), v in expected.items() if g == f) for f in factors}
+    constant = sum(v for (f, _), v in seen.items() if f == "state") / total["state"]
+    assert {(r["factor"], r["level"]): (r["total_patients"], r["readmissions"]) for r in rows} == {x: (patients[x], seen[x]) for x in seen}
+    for level in seen:
+        assert abs(expected[level] * constant - seen[level]) <= max(0.01, 0.001 * seen[level])
+    for f in factors:
+        weights = {x: n for x, n in patients.items() if x[0] == f}
+        assert math.isclose(sum(risk[x] * n for x, n in weights.items()), sum(weights.values()), rel_tol=1e-3)
+
+
+def test_no_readmissions_give_no_effects(spark, scratch):
+    claims, providers = golden_tables(spark)
+    from claimscope.operators import effects
+
+    rows = effects.readmission_effects(claims.withColumn("readmitted_30day", F.lit(0).cast("long")), providers, f"{scratch}/cells").collect()
+    assert rows and {r["relative_risk"] for r in rows} == {None}
+
+
+def _cut(own, everyone, first, last, min_score):
+    """The same search written plainly."""
+    n, total = sum(own[first : last + 1]), sum(everyone[first : last + 1])
+    best = (0.0, None)
+    for c in range(first, last):
+        score = 0.0
+        for lo, hi in ((first, c), (c + 1, last)):
+            a, all_a = sum(own[lo : hi + 1]), sum(everyone[lo : hi + 1])
+            score += 2 * a * math.log(a * total / (n * all_a)) if a else 0
+        if score > best[0] + 1e-9:
+            best = (score, c)
+    if best[1] is None or best[0] < min_score:
+        return [(first, last)]
+    return _cut(own, everyone, first, best[1], min_score) + _cut(own, everyone, best[1] + 1, last, min_score)
+
+
+def test_breaks_equal_a_plain_search():
+    draw = np.random.default_rng(3)
+    for _ in range(60):
+        months = int(draw.integers(1, 30))
+        own = draw.poisson(np.repeat(draw.uniform(0, 20, 3), 10)[:months])
+        everyone = own + draw.integers(1, 200, months)
+        assert breaks.spans(own, everyone, 15.0) == _cut(own.tolist(), everyone.tolist(), 0, months - 1, 15.0)
+
+
+def test_a_gap_in_submissions_is_found(spark):
+    rows = []
+    for month in range(1, 13):
+        for provider, n in (("steady", 200), ("gap", 0 if 5 <= month <= 7 else 100)):
+            rows += [(f"{provider}{month}x{i}", provider, datetime.datetime(2023, month, 3)) for i in range(n)]
+    # A correction in another month doesn't count again; made up like all rows here.
+    rows += [(rows[0][0], "gap", datetime.datetime(2023, 12, 9)), ("nobody", None, datetime.datetime(2023, 2, 1))]
+    found = breaks.submission_breaks(spark.createDataFrame(rows, "claim_id string, provider_id string, submitted_at timestamp")).collect()
+    spans = [(r["provider_id"], r["first_month"].month, r["last_month"].month, r["claims"]) for r in found]
+    assert [s for s in spans if s[0] == "gap"] == [("gap", 1, 4, 400), ("gap", 5, 7, 0), ("gap", 8, 12, 500)]
+    assert breaks.submission_breaks(spark.createDataFrame([], "claim_id string, provider_id string, submitted_at timestamp")).count() == 0
+
+
+def test_double_billing_limits_are_inclusive(spark):
+    claims, _ = golden_tables(spark)
+    one = claims.where("claim_id = 'C00001'")
+
+    def copy(claim_id, charge, at):
+        return one.withColumns({"claim_id": F.lit(claim_id), "avg_covered_charges": F.lit(charge).cast("decimal(12,2)"), "submitted_at": F.lit(at).cast("timestamp")})
+
+    rows = one.union(copy("B1", "99000.00", "2024-03-15 12:00:00")).union(copy("B2", "98999.99", "2024-03-15 12:00:00")).union(copy("B3", "100000.00", "2024-03-15 12:00:01"))
+    found = {r["claim_id"]: r["original_claim_id"] for r in billing.suspected_double_billing(rows).collect()}
+    # B2 is too cheap for C00001, B3 came too late for it.
+    assert found == {"B1": "C00001", "B2": "B1", "B3": "B1"}
+    assert billing.suspected_double_billing(rows, days=0).select("claim_id").collect() == [("B2",)]

@@ -79,3 +79,25 @@ def test_current_claims_survive_small_batches_and_an_idle_run(spark, small_store
     claims_stream.stream_current_claims(*args, files_per_batch=2)
     out = claims_stream.stream_current_claims(*args)
     assert sorted(out.collect()) == sorted(versions.current_claims(claims).collect())
+
+
+def test_live_current_report_takes_replaced_versions_out(spark, small_store, scratch):
+    claims, providers = jobs.both(spark, small_store)
+    known = providers.orderBy("provider_id").limit(2).collect()
+    old = claims.where(F.col("provider_id") == known[0]["provider_id"]).limit(40)
+    # Made up: corrections that move claims to another provider, and one state's only claim to nobody.
+    moved = old.withColumns({"provider_id": F.lit(known[1]["provider_id"]), "submitted_at": F.lit("2030-01-01").cast("timestamp")})
+    args = (spark, f"{scratch}/landing", providers, f"{scratch}/sums", f"{scratch}/ck")
+
+    def expected():
+        landed = spark.read.schema(claims.schema).parquet(f"{scratch}/landing")
+        return reports.readmission_by_state(versions.current_claims(landed), providers).collect()
+
+    _land(moved.union(claims.where("submitted_at >= '2022-06-01'")), f"{scratch}/landing", 3)
+    assert claims_stream.stream_current_state_report(*args, files_per_batch=2).collect() == expected()
+    # Older versions arrive late, everything is sent again, and the stream resumes.
+    _land(claims, f"{scratch}/landing", 2)
+    assert claims_stream.stream_current_state_report(*args).collect() == expected()
+    assert claims_stream.stream_current_state_report(*args).collect() == expected()
+    _land(claims.withColumns({"provider_id": F.lit(None).cast("string"), "submitted_at": F.lit("2031-01-01").cast("timestamp")}), f"{scratch}/landing", 1)
+    assert claims_stream.stream_current_state_report(*args).collect() == []
