@@ -200,10 +200,50 @@ def _finding(df: DataFrame, position: int, name: str, subject: Column, value: Co
     )
 
 
+def provider_type_findings(by_type: DataFrame) -> DataFrame:
+    """Findings 3, 5 and 6 in one pass over the provider-type report.
+
+    The types with the lowest and highest rate (ties to higher mean charges,
+    then lower type) and the one with the highest mean charges.
+    """
+    rate, charges, name = F.col("readmit_rate_pct"), F.col("avg_charges"), F.col("provider_type").asc_nulls_first()
+    ranked = by_type.select(
+        "provider_type",
+        rate,
+        charges,
+        F.row_number().over(Window.orderBy(rate.asc_nulls_last(), charges.desc_nulls_last(), name)).alias("best"),
+        F.row_number().over(Window.orderBy(rate.desc_nulls_last(), charges.desc_nulls_last(), name)).alias("worst"),
+        F.row_number().over(Window.orderBy(charges.desc_nulls_last(), name)).alias("dearest"),
+    )
+
+    def finding(position: int, title: str, rank: str, value: Column) -> Column:
+        row = F.struct(
+            F.lit(position).cast("long").alias("position"),
+            F.lit(title).alias("finding"),
+            F.col("provider_type").alias("subject"),
+            value.cast("double").alias("value"),
+            F.lit(None).cast("string").alias("detail"),
+        )
+        return F.when((F.col(rank) == 1) & value.isNotNull(), row)
+
+    found = F.array(
+        finding(3, "best_provider_type", "best", rate),
+        finding(5, "worst_provider_type", "worst", rate),
+        finding(6, "top_billing_provider_type", "dearest", charges),
+    )
+    return ranked.select(F.inline(F.array_compact(found)))
+
+
 def analysis_findings(
     by_state: DataFrame, by_diagnosis: DataFrame, by_type: DataFrame, by_year: DataFrame
 ) -> DataFrame:
     """The four findings of the analysis run, as ``(position, finding, subject, value, detail)``."""
+    best = provider_type_findings(by_type).where("position = 3")
+    return _report_findings(by_state, by_diagnosis, by_year).unionByName(best)
+
+
+def _report_findings(by_state: DataFrame, by_diagnosis: DataFrame, by_year: DataFrame) -> DataFrame:
+    """Findings 1, 2 and 4."""
     hotspot = readmission_hotspot(by_state)
     mean_tenths = round_units(hundredths(F.col("mean_rate_pct")), 10)
     costly = costliest_diagnosis(by_diagnosis)
@@ -216,9 +256,6 @@ def analysis_findings(
     parts = [
         _finding(hotspot, 1, "readmission_hotspot", F.col("state"), F.col("readmission_rate_pct"), tenths_text(mean_tenths)),
         _finding(costly, 2, "costliest_diagnosis", F.col("diagnosis_category"), F.col("avg_billed"), costly_detail),
-        _finding(
-            best_provider_type(by_type), 3, "best_provider_type", F.col("provider_type"), F.col("readmit_rate_pct"), F.lit(None)
-        ),
         _finding(
             peak_payment_year(by_year), 4, "peak_payment_year", F.col("discharge_year"), F.col("total_payments_M"), F.lit(None)
         ),
@@ -243,28 +280,11 @@ def key_findings(
     lower type), 7 the age group with the highest rate (ties to the lower
     group).  Null measures never win; a finding with no candidate is left out.
     """
-    worst = _first(
-        by_type.where(F.col("readmit_rate_pct").isNotNull()),
-        F.col("readmit_rate_pct").desc(),
-        F.col("avg_charges").desc_nulls_last(),
-        F.col("provider_type").asc_nulls_first(),
-    )
-    top_billing = _first(
-        by_type.where(F.col("avg_charges").isNotNull()),
-        F.col("avg_charges").desc(),
-        F.col("provider_type").asc_nulls_first(),
-    )
     riskiest_age = _first(
         by_age.where(F.col("readmit_rate_pct").isNotNull()),
         F.col("readmit_rate_pct").desc(),
         F.col("patient_age_group").asc_nulls_first(),
     )
-    none = F.lit(None)
-    out = analysis_findings(by_state, by_diagnosis, by_type, by_year)
-    for part in [
-        _finding(worst, 5, "worst_provider_type", F.col("provider_type"), F.col("readmit_rate_pct"), none),
-        _finding(top_billing, 6, "top_billing_provider_type", F.col("provider_type"), F.col("avg_charges"), none),
-        _finding(riskiest_age, 7, "highest_risk_age_group", F.col("patient_age_group"), F.col("readmit_rate_pct"), none),
-    ]:
-        out = out.unionByName(part)
+    age = _finding(riskiest_age, 7, "highest_risk_age_group", F.col("patient_age_group"), F.col("readmit_rate_pct"), F.lit(None))
+    out = _report_findings(by_state, by_diagnosis, by_year).unionByName(provider_type_findings(by_type)).unionByName(age)
     return out.coalesce(1).sortWithinPartitions("position")

@@ -14,7 +14,7 @@ reports with one row per provider or claim use a distributed sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimscope.functions.measures import (
@@ -96,31 +96,19 @@ def state_summary(claims: DataFrame, providers: DataFrame, distinct_claims: bool
     ``distinct_claims=False`` counts rows instead of distinct claim ids, which
     is the same number on a table with one row per claim and saves a shuffle.
     """
-    joined = attach_providers(
-        claims.select(
-            "provider_id",
-            "claim_id",
-            "total_discharges",
-            "readmitted_30day",
-            "avg_covered_charges",
-            "avg_medicare_payment",
-            "avg_total_payments",
-        ),
-        providers,
-        ["state"],
-    )
     measures = [
-        F.sum("total_discharges").alias("total_patients"),
-        F.sum("readmitted_30day").alias("total_readmissions"),
-        readmission_rate().alias("readmission_rate_pct"),
-        mean_money("avg_covered_charges").alias("avg_billed"),
-        mean_money("avg_medicare_payment").alias("avg_medicare_paid"),
-        mean_money("avg_total_payments").alias("avg_total_payment"),
+        F.sum("total_patients").alias("total_patients"),
+        F.sum("total_readmissions").alias("total_readmissions"),
+        _summed_rate().alias("readmission_rate_pct"),
+        _mean_from("billed_cents", "billed_n").alias("avg_billed"),
+        _mean_from("medicare_cents", "medicare_n").alias("avg_medicare_paid"),
+        _mean_from("paid_cents", "paid_n").alias("avg_total_payment"),
     ]
     if distinct_claims:
-        out = with_distinct_claims(joined, ["state"], measures)
+        out = _by_state(claims, providers, (), measures)
     else:
-        out = joined.groupBy("state").agg(F.count("claim_id").alias("total_claims"), *measures)
+        joined = attach_providers(provider_level(claims), providers, ["state"])
+        out = joined.groupBy("state").agg(F.sum("claim_rows").alias("total_claims"), *measures)
     out = out.select(
         "state",
         "total_claims",
@@ -155,6 +143,7 @@ def provider_level(claims: DataFrame, distinct_claims: bool = False, by: tuple[s
     Means stay exact because sums and non-null counts are kept apart.
     """
     aggs = [
+        F.count("claim_id").alias("claim_rows"),
         F.sum("total_discharges").alias("total_patients"),
         F.sum("readmitted_30day").alias("total_readmissions"),
         (F.sum("avg_covered_charges") * 100).cast(WIDE).alias("billed_cents"),
@@ -176,6 +165,13 @@ def _mean_from(sum_col: str, n_col: str):
     return round_units(F.sum(sum_col), F.sum(n_col)).cast("double") / 100
 
 
+def _gap_from_sums() -> Column:
+    """Exact mean billed charge minus exact mean Medicare payment, rounded once to the cent."""
+    billed, medicare = F.sum("billed_cents"), F.sum("medicare_cents")
+    nb, nm = F.sum("billed_n").cast(WIDE), F.sum("medicare_n").cast(WIDE)
+    return round_units(billed.cast(WIDE) * nm - medicare.cast(WIDE) * nb, nb * nm).cast("double") / 100
+
+
 def _summed_rate():
     """Pooled readmission rate from per-provider sums."""
     return rate_pct(F.sum("total_readmissions"), F.sum("total_patients"))
@@ -331,24 +327,13 @@ def state_year_trends(claims: DataFrame, providers: DataFrame) -> DataFrame:
 
 def diagnosis_by_provider_type(claims: DataFrame, providers: DataFrame) -> DataFrame:
     """Cost and readmission measures per diagnosis category within each provider type."""
-    joined = attach_providers(
-        claims.select(
-            "provider_id",
-            "diagnosis_category",
-            "total_discharges",
-            "readmitted_30day",
-            "avg_covered_charges",
-            "avg_medicare_payment",
-        ),
-        providers,
-        ["provider_type"],
-    )
+    joined = attach_providers(provider_level(claims, by=("diagnosis_category",)), providers, ["provider_type"])
     out = joined.groupBy("provider_type", "diagnosis_category").agg(
-        F.sum("total_discharges").alias("total_patients"),
-        mean_money("avg_covered_charges").alias("avg_billed"),
-        mean_money("avg_medicare_payment").alias("avg_medicare_paid"),
-        cost_gap().alias("avg_cost_gap"),
-        readmission_rate().alias("readmit_rate_pct"),
+        F.sum("total_patients").alias("total_patients"),
+        _mean_from("billed_cents", "billed_n").alias("avg_billed"),
+        _mean_from("medicare_cents", "medicare_n").alias("avg_medicare_paid"),
+        _gap_from_sums().alias("avg_cost_gap"),
+        _summed_rate().alias("readmit_rate_pct"),
     )
     return order_small(
         out,
