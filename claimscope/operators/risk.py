@@ -14,9 +14,9 @@ is ``floor(discharges * p)``.  The fit adds that half back when estimating
 ``p``, and the prediction is the median rate ``floor(discharges * p) /
 discharges``, which minimises the discharge-weighted absolute error.
 
-Provider type and discharge year are accepted inputs, but on the data this
-was built for they carry no signal beyond noise, and grouping on them only
-adds variance; they are left out of the hierarchy.
+Provider type and discharge year cut across the hierarchy.  Each of their
+values scales the rate by its observed over its expected readmissions,
+strongly shrunk towards 1, so a small group can't add noise.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ LEVELS = [
 ]
 # Prior strength, in discharges, of a parent rate over a child group.
 PRIOR_DISCHARGES = 5_000.0
+# Inputs that scale the rate, and their prior strength in expected readmissions.
+OFFSETS = ["provider_type", "discharge_year"]
+PRIOR_READMISSIONS = 5_000.0
 
 
 def held_out(claim_id: Column) -> Column:
@@ -80,8 +83,8 @@ class RateModel:
     overall: float
     tables: dict[str, DataFrame]
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with ``predicted_rate_pct``, the median readmission rate in percent."""
+    def with_rate(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``_p``, the expected readmissions per discharge."""
         scored = rows.withColumn("_p", F.lit(self.overall))
         for name, keys in LEVELS:
             table = self.tables[name].select(*keys, F.col("rate").alias(f"_rate_{name}"))
@@ -89,6 +92,15 @@ class RateModel:
             scored = scored.withColumn("_p", F.coalesce(F.col(f"_rate_{name}"), F.col("_p"))).drop(
                 f"_rate_{name}"
             )
+        for name in OFFSETS:
+            if name in self.tables:
+                scored = _null_safe_join(scored, self.tables[name], [name])
+                scored = scored.withColumn("_p", F.col("_p") * F.coalesce(F.col("_scale"), F.lit(1.0))).drop("_scale")
+        return scored
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with ``predicted_rate_pct``, the median readmission rate in percent."""
+        scored = self.with_rate(rows)
         d = F.col("total_discharges")
         median = F.when(d > 0, F.floor(d * F.col("_p") + 1e-9) * 100.0 / d).otherwise(F.col("_p") * 100.0)
         pred = F.least(F.greatest(median, F.lit(0.0)), F.lit(100.0))
@@ -101,6 +113,7 @@ def fit(train: DataFrame, prior: float = PRIOR_DISCHARGES) -> RateModel:
         "drg_code",
         "diagnosis_category",
         "patient_age_group",
+        *OFFSETS,
         "total_discharges",
         (F.col("readmitted_30day") + 0.5).alias("_adj"),
     )
@@ -135,12 +148,21 @@ def fit(train: DataFrame, prior: float = PRIOR_DISCHARGES) -> RateModel:
             grouped = grouped.withColumn("_prior", F.coalesce(F.col("_prior"), F.lit(overall)))
         rate = (F.col("_r") + F.lit(prior) * F.col("_prior")) / (F.col("_d") + F.lit(prior))
         rates = grouped.select(*keys, rate.alias("rate"))
-        path = work_dir(rows.sparkSession, f"rates_{name}")
-        rates.write.parquet(path)
-        table = rows.sparkSession.read.schema(rates.schema).parquet(path)
-        tables[name] = table
-        parent = (keys, table)
-    return RateModel(overall=overall, tables=tables)
+        tables[name] = _stored(rates, f"rates_{name}")
+        parent = (keys, tables[name])
+    model = RateModel(overall=overall, tables=tables)
+    for name in OFFSETS:
+        expected = F.sum(F.col("total_discharges") * F.col("_p"))
+        # Rounded, so that the order in which tasks are summed doesn't show.
+        scale = F.round((F.sum("_adj") + PRIOR_READMISSIONS) / (expected + PRIOR_READMISSIONS), 9).alias("_scale")
+        tables[name] = _stored(model.with_rate(rows).groupBy(name).agg(scale), f"scale_{name}")
+    return model
+
+
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    path = work_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 # Columns the fit and the scoring read.

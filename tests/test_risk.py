@@ -1,6 +1,5 @@
 """Readmission risk model: coverage, range and held-out accuracy against the category baseline."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from claimscope.operators import risk
@@ -22,26 +21,30 @@ def test_staged_input_gives_the_same_scores(spark, small_store, scratch):
     assert sorted(direct.collect()) == sorted(staged.collect())
 
 
-@pytest.fixture(scope="module")
-def error_ratio(spark, medium_store):
+def error_ratio(spark, store) -> float:
     """The model's error on held-out claims relative to the category baseline's."""
-    claims, providers = jobs.both(spark, medium_store)
+    claims, providers = jobs.both(spark, store)
     rows = risk.model_input(claims, providers)
     train = rows.where(~risk.held_out(F.col("claim_id")))
     scored = risk.category_baseline(train, risk.fit(train).score(rows))
     test = scored.where(risk.held_out(F.col("claim_id")))
-    model = risk.weighted_mae(test, "predicted_rate_pct")
-    baseline = risk.weighted_mae(test, "baseline_pct")
-    return model / baseline
+    return risk.weighted_mae(test, "predicted_rate_pct") / risk.weighted_mae(test, "baseline_pct")
 
 
-@pytest.mark.xfail(reason="readmission counts vary too much around any rate known from the claim")
-def test_model_cuts_the_baseline_error_by_a_twentieth(error_ratio):
-    assert error_ratio <= 0.95
+def test_model_beats_category_baseline_on_held_out_claims(spark, medium_store):
+    assert error_ratio(spark, medium_store) < 0.975
 
 
-def test_model_beats_category_baseline_on_held_out_claims(error_ratio):
-    assert error_ratio < 0.975
+def test_few_claims_cost_little_accuracy(spark, small_store):
+    assert error_ratio(spark, small_store) <= 1.05
+
+
+def test_a_provider_type_with_more_readmissions_is_rated_higher(spark, medium_store):
+    rows = risk.model_input(*jobs.both(spark, medium_store))
+    raised = F.when(F.col("provider_type") == "Specialty", F.col("readmitted_30day") * 3).otherwise(F.col("readmitted_30day"))
+    scored = risk.fit(rows.withColumn("readmitted_30day", raised)).score(rows)
+    rates = {r[0]: r[1] for r in scored.groupBy("provider_type").agg(F.avg("predicted_rate_pct")).collect()}
+    assert rates["Specialty"] > 1.3 * rates["General Acute Care"]
 
 
 def test_unseen_and_null_inputs_fall_back_to_coarser_rates(spark, small_store):
