@@ -92,13 +92,19 @@ def incremental_claims_load(
 # Live reports -----------------------------------------------------------------
 
 
-def _overwrite_each_batch(path: str):
+def _write_in_turn(path: str):
+    """Write each batch's whole result; readers use the folder that isn't being written."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_slot(path, batch_id))
 
     return write
 
 
+def _last_written(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(_last_slot(spark, path)).drop("batch_id")
+
+
 def stream_state_readmission(
     spark: SparkSession,
     source: str,
@@ -126,15 +132,15 @@ def stream_state_readmission(
     claims_seen = joined.select("state", "claim_id").dropDuplicates(["state", "claim_id"])
     counts = claims_seen.groupBy("state").agg(F.count(F.lit(1)).alias("total_claims"))
     _run(
-        measures.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{out}/measures")),
+        measures.writeStream.outputMode("complete").foreachBatch(_write_in_turn(f"{out}/measures")),
         f"{checkpoint}/measures",
     )
     _run(
-        counts.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(f"{out}/claims")),
+        counts.writeStream.outputMode("complete").foreachBatch(_write_in_turn(f"{out}/claims")),
         f"{checkpoint}/claims",
     )
-    m = spark.read.parquet(f"{out}/measures")
-    c = spark.read.parquet(f"{out}/claims").withColumnRenamed("state", "_state")
+    m = _last_written(spark, f"{out}/measures")
+    c = _last_written(spark, f"{out}/claims").withColumnRenamed("state", "_state")
     report = m.join(c, m["state"].eqNullSafe(c["_state"]), "left").select(
         "state",
         F.coalesce("total_claims", F.lit(0)).cast("long").alias("total_claims"),
@@ -157,8 +163,8 @@ def stream_yearly_trends(
         mean_money("avg_medicare_payment").alias("avg_medicare_payment"),
         readmission_rate().alias("readmit_rate_pct"),
     )
-    _run(trends.writeStream.outputMode("complete").foreachBatch(_overwrite_each_batch(out)), checkpoint)
-    return order_small(spark.read.parquet(out), F.col("discharge_year").asc_nulls_first())
+    _run(trends.writeStream.outputMode("complete").foreachBatch(_write_in_turn(out)), checkpoint)
+    return order_small(_last_written(spark, out), F.col("discharge_year").asc_nulls_first())
 
 
 # Live report on current versions -------------------------------------------------
