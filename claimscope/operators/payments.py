@@ -105,7 +105,7 @@ def estimate_final_payments(claims: DataFrame) -> DataFrame:
     out = earlier.groupBy("year", "as_of_month", "own").agg(
         F.sum(F.when(holds(at), cents)).alias("now"), F.sum(F.when(holds(age), cents)).alias("then")
     )
-    final = spans.where("until IS NULL").select(F.col("discharge_year").alias("_year"), (F.col("known_cents") / 100 / MILLION).cast("double").alias("final_M"))
+    final = spans.where("until IS NULL").select(F.col("discharge_year").alias("_year"), (F.col("known_cents").cast("double") / 100 / MILLION).alias("final_M"))
     known_m = F.col("own").cast("double") / 100 / MILLION
     return order_small(
         out.join(F.broadcast(final), F.col("year") == F.col("_year")).select(

@@ -28,7 +28,7 @@ CASES = {
 
 def close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-11, abs_tol=2e-9)
     return a == b
 
 
