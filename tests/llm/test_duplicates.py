@@ -59,9 +59,10 @@ def test_documents_equal_all_pairs(spark, monkeypatch, block):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(expected.values()))
 
 
-@pytest.mark.parametrize("block", [2048, 16])
-def test_vectors_equal_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, spread", [(8192, 16384), (16, 10), (8192, 5)])
+def test_vectors_equal_all_pairs(spark, monkeypatch, block, spread):
     monkeypatch.setattr(vectors, "BLOCK", block)
+    monkeypatch.setattr(vectors, "SPREAD", spread)
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(12, 8))
     x = (centres[rng.integers(0, 12, 150)] + rng.normal(scale=0.12, size=(150, 8))).astype(np.float32)
@@ -77,3 +78,17 @@ def test_vectors_equal_all_pairs(spark, monkeypatch, block):
     expected = components(ids, linked)
     found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in found} == {a: (sum(linked(a, b) for b in ids), expected[a]) for a in ids}
+
+
+def test_pivots_rule_out_most_pairs_and_no_link():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 64))
+    x[2000:] = x[:2000] + rng.normal(scale=rng.uniform(0.1, 0.3, (2000, 1)), size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links, compared = np.zeros((4000, 4000), bool), 0
+    for some, others in vectors.candidates(x, x, np.sqrt(0.04)):
+        links[np.ix_(some, others)] = x[some] @ x[others].T >= 0.98
+        compared += len(some) * len(others)
+    assert np.array_equal(links, x @ x.T >= 0.98)
+    assert 4500 < links.sum() < 7500
+    assert compared < 0.5 * 4000**2
