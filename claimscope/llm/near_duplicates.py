@@ -22,10 +22,12 @@ blocks, and each pair of blocks is a task of its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,8 @@ SLACK = 0.15
 BUCKET_BLOCK, SHINGLE_BLOCK = 4096, 2_000_000
 # Most rows, of 64 bits each, in the broadcast table that sorts out texts before a shuffle.
 SLOTS = 1 << 18
+# Keys for each of these rows: one text in 16 is then taken for a wanted one.
+SLOT_KEYS = 4
 
 _random = np.random.default_rng(20)
 _POSITION = _random.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -147,9 +151,20 @@ def _links(table: pa.Table, links: list[tuple[int, int]]) -> pa.Table:
     return pa.table({"high": nodes[pairs[:, 0]], "low": nodes[pairs[:, 1]]})
 
 
+def with_files(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``file``, the hash of the file that holds the row.
+
+    Rows that don't come straight from files are written to some first.
+    """
+    try:
+        return docs.select("doc_id", "text", F.xxhash64("_metadata.file_path").alias("file"))
+    except AnalysisException:
+        return with_files(staged(docs.select("doc_id", "text"), "texts"))
+
+
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """Per document its set's size and fingerprint, the registers and the band keys."""
-    columns = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    """Per document its file, its set's size and fingerprint, the registers and the band keys."""
+    columns = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"), "file")
     id_type = columns.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,15 +176,16 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 [
                     batch.column("doc_id"),
                     batch.column("text_key"),
+                    batch.column("file"),
                     pa.array(map(len, sets), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                     pa.array([r.tobytes() for r in found], pa.binary()),
                     pa.array([band_keys(r) if len(s) else [] for r, s in zip(found, sets)], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_key", "n_shingles", "set_key", "registers", "bands"],
+                ["doc_id", "text_key", "file", "n_shingles", "set_key", "registers", "bands"],
             )
 
-    schema = f"doc_id {id_type}, text_key long, n_shingles long, set_key binary, registers binary, bands array<long>"
+    schema = f"doc_id {id_type}, text_key long, file long, n_shingles long, set_key binary, registers binary, bands array<long>"
     return columns.mapInArrow(run, schema)
 
 
@@ -209,13 +225,32 @@ def likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return placed.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
 
 
+def wanted_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``key`` and ``file`` occur in ``wanted``, and a few others.
+
+    More keys than one broadcast table holds are looked up in several
+    passes.  A pass reads some of the files and loads the keys of these
+    alone, so every file is read once and the share of others stays small
+    at any number of keys, unless a single file holds more than a table.
+    """
+    passes = -(-wanted.count() // (SLOTS * SLOT_KEYS))
+    if passes <= 1:
+        return likely(docs, wanted)
+
+    def taken(number: int) -> DataFrame:
+        turn = F.pmod("file", F.lit(passes)) == number
+        return staged(likely(docs.where(turn), wanted.where(turn)), "texts")
+
+    return reduce(DataFrame.union, map(taken, range(passes)))
+
+
 def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The hashes of the full set of every node, read again from one of its documents."""
-    wanted = nodes.select(F.col("sample.doc_id").alias("_id"), F.col("sample.text_key").alias("_key"), "node", "group", "shingles")
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", F.xxhash64("text")).alias("key"))
-    texts = likely(keyed, wanted.select(F.xxhash64("_id", "_key").alias("key"))).join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
-    )
+    sample = F.col("sample.doc_id").alias("_id"), F.col("sample.text_key").alias("_key")
+    wanted = nodes.select(*sample, "node", "group", "shingles")
+    keys = nodes.select(*sample, F.col("sample.file").alias("file")).select(F.xxhash64("_id", "_key").alias("key"), "file")
+    keyed = docs.select("doc_id", "text", "file", F.xxhash64("doc_id", F.xxhash64("text")).alias("key"))
+    texts = wanted_texts(keyed, keys).join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key")))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingles = Shingles(width)
@@ -266,10 +301,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     one without words, is alone in its class.  Rows that repeat a ``doc_id``
     are judged by their own text.
     """
+    docs = with_files(docs)
     signed = staged(sketches(docs, width), "sketches")
     same = signed.where("n_shingles > 0").groupBy("set_key").agg(
         F.min("doc_id").alias("least_id"),
-        F.min(F.struct("text_key", "doc_id")).alias("sample"),
+        F.min(F.struct("text_key", "doc_id", "file")).alias("sample"),
         F.first("n_shingles").alias("n_shingles"),
         F.first("registers").alias("registers"),
         F.first("bands").alias("bands"),

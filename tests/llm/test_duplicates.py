@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimscope.llm import near_duplicates, vectors
 from claimscope.llm.components import connected_components
@@ -34,8 +35,23 @@ def test_prefilter_keeps_every_wanted_key(spark):
     assert near_duplicates.likely(rows, wanted.select("key").limit(0)).count() == 0
 
 
+def test_few_other_texts_are_taken_however_many_are_wanted(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(near_duplicates, "SLOTS", 16)
+    spark.range(8000).selectExpr("id AS doc_id", "string(id) AS text").repartition(200).write.parquet(f"{tmp_path}/documents")
+    docs = near_duplicates.with_files(spark.read.parquet(f"{tmp_path}/documents")).withColumn("key", F.xxhash64("text"))
+    for every in (400, 10):
+        wanted = docs.where(F.col("doc_id") % every == 0)
+        found = [r["doc_id"] for r in near_duplicates.wanted_texts(docs, wanted.select("key", "file")).collect()]
+        assert set(range(0, 8000, every)) <= set(found)
+        assert len(found) == len(set(found)) < 8000 / every + 0.1 * 8000
+    one_pass = docs.where(F.pmod("file", F.lit(12)) == 3)._jdf.queryExecution().executedPlan()
+    one_pass.executeCollect()
+    assert 0 < one_pass.collectLeaves().head().metrics().apply("numFiles").value() < 50
+
+
 @pytest.mark.parametrize("block", [4096, 3])
 def test_documents_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "SLOTS", 1 << 18 if block > 10 else 2)
     monkeypatch.setattr(near_duplicates, "BUCKET_BLOCK", block)
     monkeypatch.setattr(near_duplicates, "SHINGLE_BLOCK", 2_000_000 if block > 10 else 200)
     rng = np.random.default_rng(3)
