@@ -4,8 +4,8 @@ Alternates two steps until nothing changes: every node links its larger
 neighbours to its smallest one, then every node links its smaller neighbours
 and itself to the smallest of them.  Each round keeps at most as many edges
 as before and roughly squares the reach, so a chain of n nodes takes about
-log n rounds.  A hub with many neighbours is reduced to a minimum before the
-join, and Spark splits its side of the join.
+log n rounds.  The neighbours of a hub are spread over several tasks, in the
+search for the smallest one as in the join with it.
 """
 
 from __future__ import annotations
@@ -15,11 +15,26 @@ from pyspark.sql import functions as F
 
 from claimscope.llm.staging import Staged
 
+# Parts over which the neighbours of one node are spread.
+PARTS = 32
+
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("high", "low"))).first())
 
 
+def _with_least(pairs: DataFrame, node: str, other: str) -> DataFrame:
+    """``pairs`` with ``least``, the smallest ``other`` of their ``node``.
+
+    Joins on the node and a part of its neighbours.  A node has one row for
+    each part that occurs, so nodes with few neighbours are hardly repeated.
+    """
+    spread = pairs.withColumn("part", F.pmod(F.xxhash64(other), F.lit(PARTS)))
+    parts = spread.groupBy(node, "part").agg(F.min(other).alias("least"))
+    least = parts.groupBy(node).agg(F.min("least").alias("least"))
+    return spread.join(parts.select(node, "part").join(least, node), [node, "part"]).drop("part")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The component of every node that has an edge.
 
@@ -33,11 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         e = stage.table
         both = e.union(e.select("low", "high")).toDF("node", "other")
-        least = both.groupBy("node").agg(F.min("other").alias("least"))
         smallest = F.least("node", "least")
-        upward = both.join(least, "node").where("other > node").select(F.col("other").alias("high"), smallest.alias("low"))
+        upward = _with_least(both, "node", "other").where("other > node").select(F.col("other").alias("high"), smallest.alias("low"))
         down = upward.groupBy("high").agg(F.min("low").alias("least"))
-        lower = upward.join(down, "high").where("low != least").select("low", "least")
+        lower = _with_least(upward, "high", "low").where("low != least").select("low", "least")
         following = Staged(lower.union(down).toDF("high", "low").distinct(), "edges")
         previous, state = state, _state(following.table)
         stage.drop()
