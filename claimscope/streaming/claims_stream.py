@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -105,53 +105,6 @@ def _last_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(_last_slot(spark, path)).drop("batch_id")
 
 
-def stream_state_readmission(
-    spark: SparkSession,
-    source: str,
-    providers: DataFrame,
-    out: str,
-    checkpoint: str,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Keep the readmission-by-state report current as claims arrive; return it.
-
-    Two stateful streams share the source: one aggregates the measures per
-    state (its state is one row per state), the other counts distinct
-    claims per state after deduplicating ``(state, claim_id)`` across
-    batches.  Each rewrites its small result table after every batch; the
-    report is their join.
-    """
-    dim = provider_side(providers, ["state"])
-    joined = read_claims_stream(spark, source, files_per_batch).join(dim, "provider_id")
-    measures = joined.groupBy("state").agg(
-        F.sum("total_discharges").alias("total_patients"),
-        F.sum("readmitted_30day").alias("total_readmissions"),
-        readmission_rate().alias("readmission_rate_pct"),
-        mean_money("avg_total_payments").alias("avg_payment"),
-    )
-    claims_seen = joined.select("state", "claim_id").dropDuplicates(["state", "claim_id"])
-    counts = claims_seen.groupBy("state").agg(F.count(F.lit(1)).alias("total_claims"))
-    _run(
-        measures.writeStream.outputMode("complete").foreachBatch(_write_in_turn(f"{out}/measures")),
-        f"{checkpoint}/measures",
-    )
-    _run(
-        counts.writeStream.outputMode("complete").foreachBatch(_write_in_turn(f"{out}/claims")),
-        f"{checkpoint}/claims",
-    )
-    m = _last_written(spark, f"{out}/measures")
-    c = _last_written(spark, f"{out}/claims").withColumnRenamed("state", "_state")
-    report = m.join(c, m["state"].eqNullSafe(c["_state"]), "left").select(
-        "state",
-        F.coalesce("total_claims", F.lit(0)).cast("long").alias("total_claims"),
-        "total_patients",
-        "total_readmissions",
-        "readmission_rate_pct",
-        "avg_payment",
-    )
-    return order_small(report, F.col("readmission_rate_pct").desc_nulls_last(), F.col("state").asc_nulls_first())
-
-
 def stream_yearly_trends(
     spark: SparkSession, source: str, out: str, checkpoint: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -167,30 +120,33 @@ def stream_yearly_trends(
     return order_small(_last_written(spark, out), F.col("discharge_year").asc_nulls_first())
 
 
-# Live report on current versions -------------------------------------------------
+# Live state reports from sums ------------------------------------------------------
 
 VERSION = "sent long, provider_id string, discharges long, readmissions long, judged long, cents long, paid long"
 CHANGE = "provider_id string, claims long, discharges long, readmissions long, judged long, cents long, paid long"
 VERSION_COLUMNS = [c.split()[0] for c in VERSION.split(", ")]
 SUMS = [c.split()[0] for c in CHANGE.split(", ")][1:]
+SEEN = "state string, claim_id string, batch_id int"
 
 
-def replace_version(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a claim's newest version; add it to its provider's sums and take out the one it replaces."""
-    versions = (row for rows in batches for row in zip(*(rows[c].tolist() for c in VERSION_COLUMNS)))
-    newest = max(versions, key=lambda row: row[0])
-    known = state.get if state.exists else None
-    if known is None or newest[0] > known[0]:
-        state.update(newest)
-        changes = [(newest[1], 1, *newest[2:])]
-        if known is not None:
-            changes.append((known[1], -1, *(-x for x in known[2:])))
-        yield pd.DataFrame(changes, columns=["provider_id", *SUMS])
+def _amounts() -> list[Column]:
+    """What a claims row adds to the sums behind the state report, besides its claim."""
+    payment = F.col("avg_total_payments")
+    return [
+        F.col("total_discharges").alias("discharges"),
+        F.coalesce("readmitted_30day", F.lit(0)).alias("readmissions"),
+        F.col("readmitted_30day").isNotNull().cast("long").alias("judged"),
+        F.coalesce((payment * 100).cast("long"), F.lit(0)).alias("cents"),
+        payment.isNotNull().cast("long").alias("paid"),
+    ]
+
 
+def _summed(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(*[F.sum(c).alias(c) for c in SUMS])
 
-def current_state_report(sums: DataFrame, providers: DataFrame) -> DataFrame:
-    """Readmission by state from per-provider sums of current claims."""
-    by_state = sums.join(provider_side(providers, ["state"]), "provider_id").groupBy("state").agg(*[F.sum(c).alias(c) for c in SUMS])
+
+def state_report(by_state: DataFrame) -> DataFrame:
+    """Readmission by state from sums per state."""
     readmissions = F.when(F.col("judged") > 0, F.col("readmissions"))
     report = by_state.where("claims > 0").select(
         "state",
@@ -203,6 +159,66 @@ def current_state_report(sums: DataFrame, providers: DataFrame) -> DataFrame:
     return order_small(report, F.col("readmission_rate_pct").desc_nulls_last(), F.col("state").asc_nulls_first())
 
 
+def new_claims(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """The batch's claims that no earlier batch had in the same state, one row each.
+
+    ``seen`` holds them in one folder per batch.  A retried batch writes its
+    own folder again and compares with earlier ones only.
+    """
+    spark = batch.sparkSession
+    found = batch.select("state", "claim_id", F.lit(batch_id).alias("batch_id"))
+    if batch_id:
+        found = found.union(spark.read.schema(SEEN).parquet(seen).where(F.col("batch_id") < batch_id))
+    first = found.groupBy("state", "claim_id").agg(F.min("batch_id").alias("first")).where(F.col("first") == batch_id)
+    own = f"{seen}/batch_id={batch_id}"
+    first.drop("first").write.mode("overwrite").parquet(own)
+    return spark.read.schema("state string, claim_id string").parquet(own)
+
+
+def stream_state_readmission(
+    spark: SparkSession,
+    source: str,
+    providers: DataFrame,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep the readmission-by-state report current as claims arrive; return it.
+
+    Every batch adds its rows, and the claims not seen before, to small sums
+    per state, so all columns of the report cover the same files.  The sums
+    are in two folders by turns: a retried batch starts from the same ones,
+    and readers always find a whole table.
+    """
+    dim = provider_side(providers, ["state"])
+    rows = read_claims_stream(spark, source, files_per_batch).join(dim, "provider_id").select("state", "claim_id", *_amounts())
+    sums, schema = f"{out}/sums", CHANGE.replace("provider_id", "state")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        none = F.lit(0).cast("long")
+        claims = new_claims(batch, batch_id, f"{out}/claims").select("state", F.lit(1).cast("long"), *[none] * len(SUMS[1:]))
+        changes = batch.select("state", none.alias("claims"), *SUMS[1:]).union(claims)
+        if batch_id:
+            changes = changes.union(batch.sparkSession.read.schema(schema).parquet(_slot(sums, batch_id - 1)))
+        _summed(changes, "state").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_slot(sums, batch_id))
+
+    _run(rows.writeStream.foreachBatch(add), checkpoint)
+    return state_report(spark.read.schema(schema).parquet(_last_slot(spark, sums)))
+
+
+def replace_version(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep a claim's newest version; add it to its provider's sums and take out the one it replaces."""
+    versions = (row for rows in batches for row in zip(*(rows[c].tolist() for c in VERSION_COLUMNS)))
+    newest = max(versions, key=lambda row: row[0])
+    known = state.get if state.exists else None
+    if known is None or newest[0] > known[0]:
+        state.update(newest)
+        changes = [(newest[1], 1, *newest[2:])]
+        if known is not None:
+            changes.append((known[1], -1, *(-x for x in known[2:])))
+        yield pd.DataFrame(changes, columns=["provider_id", *SUMS])
+
+
 def stream_current_state_report(
     spark: SparkSession,
     source: str,
@@ -220,26 +236,18 @@ def stream_current_state_report(
     two folders by turns, so a retried batch starts from the same sums and
     readers always find a whole table.
     """
-    payment = F.col("avg_total_payments")
     versions = read_claims_stream(spark, source, files_per_batch).select(
-        "claim_id",
-        F.unix_micros("submitted_at").alias("sent"),
-        "provider_id",
-        F.col("total_discharges").alias("discharges"),
-        F.coalesce("readmitted_30day", F.lit(0)).alias("readmissions"),
-        F.col("readmitted_30day").isNotNull().cast("long").alias("judged"),
-        F.coalesce((payment * 100).cast("long"), F.lit(0)).alias("cents"),
-        payment.isNotNull().cast("long").alias("paid"),
+        "claim_id", F.unix_micros("submitted_at").alias("sent"), "provider_id", *_amounts()
     )
     changes = versions.groupBy("claim_id").applyInPandasWithState(replace_version, CHANGE, VERSION, "update", GroupStateTimeout.NoTimeout)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         rows = batch.union(batch.sparkSession.read.schema(CHANGE).parquet(_slot(sums, batch_id - 1))) if batch_id else batch
-        total = rows.groupBy("provider_id").agg(*[F.sum(c).alias(c) for c in SUMS])
-        total.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_slot(sums, batch_id))
+        _summed(rows, "provider_id").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_slot(sums, batch_id))
 
     _run(changes.writeStream.outputMode("update").foreachBatch(add), checkpoint)
-    return current_state_report(spark.read.schema(CHANGE).parquet(_last_slot(spark, sums)), providers)
+    current = spark.read.schema(CHANGE).parquet(_last_slot(spark, sums))
+    return state_report(_summed(current.join(provider_side(providers, ["state"]), "provider_id"), "state"))
 
 
 # Current versions ---------------------------------------------------------------

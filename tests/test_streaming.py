@@ -37,7 +37,7 @@ def test_live_state_report_equals_batch_report(spark, small_store, scratch):
     _land(early, landing, 2)
     claims_stream.stream_state_readmission(spark, landing, providers, f"{scratch}/out", f"{scratch}/ck")
     _land(late.unionByName(late.limit(5)), landing, 2)
-    live = claims_stream.stream_state_readmission(spark, landing, providers, f"{scratch}/out", f"{scratch}/ck")
+    live = claims_stream.stream_state_readmission(spark, landing, providers, f"{scratch}/out", f"{scratch}/ck", files_per_batch=1)
     everything = spark.read.parquet(landing)
     assert live.collect() == reports.readmission_by_state(everything, providers).collect()
 
