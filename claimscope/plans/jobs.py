@@ -375,7 +375,7 @@ def stream_current_state_report(spark: SparkSession, root: str, out: str | None
     """Stream the store's claims into a live readmission-by-state report on current versions under ``out``."""
     out = out or work_dir(spark, "live_current_report")
     return claims_stream.stream_current_state_report(
-        spark, table_path(root, "claims"), providers_of(spark, root), f"{out}/sums", f"{out}/_checkpoint"
+        spark, table_path(root, "claims"), providers_of(spark, root), out, f"{out}/_checkpoint"
     )
 
 

@@ -18,12 +18,8 @@ executor disk rather than in memory.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimscope.functions.measures import mean_money, rate_pct, readmission_rate, total_payments_m
 from claimscope.functions.rounding import round_units
@@ -206,46 +202,57 @@ def stream_state_readmission(
     return state_report(spark.read.schema(schema).parquet(_last_slot(spark, sums)))
 
 
-def replace_version(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a claim's newest version; add it to its provider's sums and take out the one it replaces."""
-    versions = (row for rows in batches for row in zip(*(rows[c].tolist() for c in VERSION_COLUMNS)))
-    newest = max(versions, key=lambda row: row[0])
-    known = state.get if state.exists else None
-    if known is None or newest[0] > known[0]:
-        state.update(newest)
-        changes = [(newest[1], 1, *newest[2:])]
-        if known is not None:
-            changes.append((known[1], -1, *(-x for x in known[2:])))
-        yield pd.DataFrame(changes, columns=["provider_id", *SUMS])
+def replacing_versions(batch: DataFrame, batch_id: int, versions: str) -> DataFrame:
+    """The batch's claims that are newer than in all earlier batches, each with the version it replaces.
+
+    ``versions`` holds them in one folder per batch, so a claim's newest row
+    there is its current version.  A retried batch writes its own folder
+    again and compares with earlier ones only.
+    """
+    spark = batch.sparkSession
+    rows = batch.select("claim_id", *VERSION_COLUMNS, F.lit(batch_id).alias("batch_id"))
+    if batch_id:
+        rows = rows.union(spark.read.schema(f"claim_id string, {VERSION}, batch_id int").parquet(versions).where(F.col("batch_id") < batch_id))
+    version, earlier = F.struct(*VERSION_COLUMNS), F.when(F.col("batch_id") < batch_id, F.col("sent"))
+    replaced = F.max_by(version, earlier) if batch_id else F.lit(None).cast(f"struct<{VERSION.replace(' ', ':').replace(',:', ',')}>")
+    newest = rows.groupBy("claim_id").agg(F.max_by(version, "sent").alias("newest"), replaced.alias("replaced"))
+    changed = newest.where(F.col("replaced").isNull() | (F.col("newest.sent") > F.col("replaced.sent"))).select("claim_id", "newest.*", "replaced")
+    own = f"{versions}/batch_id={batch_id}"
+    changed.write.mode("overwrite").parquet(own)
+    return spark.read.schema(changed.schema).parquet(own)
 
 
 def stream_current_state_report(
     spark: SparkSession,
     source: str,
     providers: DataFrame,
-    sums: str,
+    out: str,
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep readmission by state current while claims arrive, counting each claim's newest version only.
 
-    The stream's state holds every claim's newest version.  A correction
-    emits its own amounts and, with a minus sign, those it replaces, even if
-    they belong to another provider; an older version that arrives late emits
-    nothing.  Each batch adds these changes to small per-provider sums, in
-    two folders by turns, so a retried batch starts from the same sums and
-    readers always find a whole table.
+    Every batch adds the amounts of its newer versions to small per-provider
+    sums and takes out those they replace, even if they belong to another
+    provider; an older version that arrives late changes nothing.  The sums
+    are in two folders by turns, so a retried batch starts from the same
+    ones and readers always find a whole table.
     """
-    versions = read_claims_stream(spark, source, files_per_batch).select(
+    rows = read_claims_stream(spark, source, files_per_batch).select(
         "claim_id", F.unix_micros("submitted_at").alias("sent"), "provider_id", *_amounts()
     )
-    changes = versions.groupBy("claim_id").applyInPandasWithState(replace_version, CHANGE, VERSION, "update", GroupStateTimeout.NoTimeout)
+    sums = f"{out}/sums"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.union(batch.sparkSession.read.schema(CHANGE).parquet(_slot(sums, batch_id - 1))) if batch_id else batch
-        _summed(rows, "provider_id").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_slot(sums, batch_id))
+        versions = replacing_versions(batch, batch_id, f"{out}/versions")
+        came = versions.select("provider_id", F.lit(1).cast("long").alias("claims"), *SUMS[1:])
+        went = versions.where(F.col("replaced").isNotNull()).select("replaced.provider_id", F.lit(-1).cast("long"), *[-F.col(f"replaced.{c}") for c in SUMS[1:]])
+        changes = came.union(went)
+        if batch_id:
+            changes = changes.union(batch.sparkSession.read.schema(CHANGE).parquet(_slot(sums, batch_id - 1)))
+        _summed(changes, "provider_id").withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_slot(sums, batch_id))
 
-    _run(changes.writeStream.outputMode("update").foreachBatch(add), checkpoint)
+    _run(rows.writeStream.foreachBatch(add), checkpoint)
     current = spark.read.schema(CHANGE).parquet(_last_slot(spark, sums))
     return state_report(_summed(current.join(provider_side(providers, ["state"]), "provider_id"), "state"))
 

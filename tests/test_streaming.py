@@ -101,3 +101,14 @@ def test_live_current_report_takes_replaced_versions_out(spark, small_store, scr
     assert claims_stream.stream_current_state_report(*args).collect() == expected()
     _land(claims.withColumns({"provider_id": F.lit(None).cast("string"), "submitted_at": F.lit("2031-01-01").cast("timestamp")}), f"{scratch}/landing", 1)
     assert claims_stream.stream_current_state_report(*args).collect() == []
+
+
+def test_a_retried_batch_replaces_the_same_versions(spark, scratch):
+    # Made up: a correction moves the first claim, an older version of the second arrives late.
+    columns = f"claim_id string, {claims_stream.VERSION}"
+    first = spark.createDataFrame([("A", 5, "P1", 10, 1, 1, 100, 1), ("B", 5, "P1", 20, 2, 1, 200, 1)], columns)
+    second = spark.createDataFrame([("A", 6, "P2", 11, 1, 1, 100, 1), ("B", 4, "P2", 21, 2, 1, 200, 1), ("C", 1, "P2", 1, 0, 1, 9, 1)], columns)
+    assert claims_stream.replacing_versions(first, 0, scratch).count() == 2
+    for _ in range(2):
+        rows = claims_stream.replacing_versions(second, 1, scratch).collect()
+        assert {(r["claim_id"], r["provider_id"], r["replaced"] and r["replaced"]["provider_id"]) for r in rows} == {("A", "P2", "P1"), ("C", "P2", None)}
