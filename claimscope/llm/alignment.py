@@ -32,7 +32,9 @@ SPACE = r"\s\x1c-\x1f\x85"
 RUN_OF_SPACES = regex.compile(rf"[{SPACE}][{SPACE}]|^[{SPACE}]|[{SPACE}]\Z")
 SINGLE_SPACE = regex.compile(rf"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 # Texts that are aligned at once; a byte takes about 100 bytes of memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+# Linked pairs that are counted at once.
+COUNTED = 1 << 20
 # A linked pair is one number: A's id times this, plus B's id.
 PAIR = 1 << 32
 SCHEMA = "doc_id {}, n_a long, n_b long, n_groups long, groups string, pairs array<long>"
@@ -161,6 +163,8 @@ def token_groups(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
                 ],
                 ["doc_id", "n_a", "n_b", "n_groups", "groups", "pairs"],
             )
+            # The process lives on for later tasks; what a slice needed goes back to the machine.
+            pa.default_memory_pool().release_unused()
 
     return columns.mapInArrow(run, SCHEMA.format(columns.schema["doc_id"].dataType.simpleString()))
 
@@ -176,8 +180,10 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.table({"pair": batch.column(0).flatten()})
-            yield from table.group_by("pair").aggregate([([], "count_all")]).select(["pair", "count_all"]).rename_columns(["pair", "n"]).to_batches()
+            pairs = batch.column(0).flatten()
+            for start in range(0, len(pairs), COUNTED):
+                found = pa.table({"pair": pairs.slice(start, COUNTED)}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
+                yield from found.select(["pair", "count_all"]).rename_columns(["pair", "n"]).to_batches()
 
     counts = aligned.select("pairs").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     most = F.max("n").over(Window.partitionBy(F.col("pair") % PAIR))
