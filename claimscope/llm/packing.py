@@ -27,6 +27,7 @@ from claimscope.llm.staging import staged
 WINDOW = 2048
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
+KNOWN_BYTES = 80 << 20
 # Parts of a lower-case ASCII word that the tokenizer merges apart.  Merging them directly takes half the
 # time of the tokenizer's whole path, which all other words and the names of special tokens need.
 ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
@@ -37,7 +38,8 @@ def word_codes(tokenizer_file: str) -> ChunkCache:
     """Ids of white-space separated words as little-endian 32-bit integers.
 
     Spark gives a Python process one task after another, so the words known
-    stay for the next task.
+    stay for the next task.  They also stay while the process waits, beside
+    other work on the machine, so fewer are kept than in a cache of one task.
 
     Valid for tokenizers that drop white space and never join words, so a
     text's ids are the ids of its words in order.
@@ -58,7 +60,7 @@ def word_codes(tokenizer_file: str) -> ChunkCache:
         ids = ([x.id for part in ASCII_PARTS.findall(t.lower()) for x in merge(part)] if s else next(others).ids for t, s in zip(texts, simple))
         return [array("I", x).tobytes() for x in ids]
 
-    return ChunkCache(encode)
+    return ChunkCache(encode, KNOWN_BYTES)
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT) -> DataFrame:
