@@ -1,9 +1,8 @@
 """The BI export run: six named datasets written as CSV or Parquet folders.
 
-The flat extract is written without a global sort (files are sorted by
-claim_id within each task), since ordering every claim would cost a range
-shuffle of the whole table; the five summaries are small and each lands in
-a single file.
+The flat extract is written in the order of the claims table: sorting every
+claim would shuffle and spill the whole table, and files sorted one by one give
+readers no order.  The five summaries are small and each lands in a single file.
 """
 
 from __future__ import annotations
@@ -34,12 +33,11 @@ SHEETS = {
 }
 
 
-def bundle_datasets(claims: DataFrame, providers: DataFrame) -> dict[str, DataFrame]:
-    """The six BI datasets by folder name."""
-    flat = reports.claims_flat(claims, providers, ordered=False).sortWithinPartitions("claim_id")
+def bundle_datasets(claims: DataFrame, providers: DataFrame, repeated: bool = True) -> dict[str, DataFrame]:
+    """The six BI datasets by folder name; ``repeated=False`` for claims with one row each."""
     return {
-        "claims_flat": flat,
-        "summary_by_state": reports.state_summary(claims, providers),
+        "claims_flat": reports.claims_flat(claims, providers, ordered=False),
+        "summary_by_state": reports.state_summary(claims, providers, distinct_claims=repeated),
         "summary_by_diagnosis": reports.cost_by_diagnosis(claims),
         "summary_by_provider": reports.provider_type_performance(claims, providers),
         "summary_by_age": reports.readmission_by_age(claims),
@@ -47,16 +45,19 @@ def bundle_datasets(claims: DataFrame, providers: DataFrame) -> dict[str, DataFr
     }
 
 
-def _export(spark: SparkSession, claims: DataFrame, providers: DataFrame, root: str, writer) -> DataFrame:
+def _export(spark: SparkSession, claims: DataFrame, providers: DataFrame, root: str, writer, repeated: bool = True) -> DataFrame:
     rows = []
-    for name, df in bundle_datasets(claims, providers).items():
+    for name, df in bundle_datasets(claims, providers, repeated).items():
         rows.append((name, SHEETS[name], writer(df, f"{root.rstrip('/')}/{name}")))
     return spark.createDataFrame(rows, BUNDLE_SCHEMA)
 
 
-def export_bundle(spark: SparkSession, claims: DataFrame, providers: DataFrame, root: str) -> DataFrame:
-    """Write the six datasets as CSV folders under ``root``; report each one's row count."""
-    return _export(spark, claims, providers, root, write_csv)
+def export_bundle(spark: SparkSession, claims: DataFrame, providers: DataFrame, root: str, repeated: bool = True) -> DataFrame:
+    """Write the six datasets as CSV folders under ``root``; report each one's row count.
+
+    ``repeated=False`` says that every claim has one row, which saves counting distinct claims.
+    """
+    return _export(spark, claims, providers, root, write_csv, repeated)
 
 
 def export_parquet_bundle(spark: SparkSession, claims: DataFrame, providers: DataFrame, root: str) -> DataFrame:

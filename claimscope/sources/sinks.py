@@ -23,6 +23,10 @@ CSV_OPTIONS = {
 }
 
 
+# How many files a task may write at the same time in a partitioned write.
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 50
+
 # Stands for quoted empty text while a CSV file is read, so that it differs from a missing value.
 QUOTED_EMPTY = "\x00empty\x00"
 
@@ -79,7 +83,14 @@ def write_parquet(df: DataFrame, path: str) -> int:
 def write_partitioned(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` as Parquet with one folder per value of ``column``, replacing earlier output.
 
-    Rows are first clustered by the partition value within each task, so a
-    task opens one file per value it holds, never one per row group.
+    A task keeps one file open per value, so rows needn't be sorted, which
+    would spill large tables to disk.  Past ``OPEN_FILES`` values Spark sorts
+    a task's remaining rows by value.
     """
-    df.sortWithinPartitions(column).write.mode("overwrite").partitionBy(column).parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(WRITERS)
+    conf.set(WRITERS, str(OPEN_FILES))
+    try:
+        df.write.mode("overwrite").option("compression", "zstd").partitionBy(column).parquet(path)
+    finally:
+        conf.set(WRITERS, before)

@@ -101,3 +101,17 @@ def test_csv_keeps_line_breaks_empty_text_and_nulls(spark, scratch):
     rows = [("a\nb", ""), ("c\r\nd", None), ("", '"quoted", text'), (None, " x ")]
     df = spark.createDataFrame(rows, "name string, note string")
     assert set(map(tuple, sinks.export_csv(spark, df, scratch).collect())) == set(rows)
+
+
+def test_the_flat_export_is_not_sorted(spark, small_store):
+    flat = export.bundle_datasets(*jobs.both(spark, small_store))["claims_flat"]
+    assert "Sort" not in flat._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_partitioned_writes_keep_all_rows_beyond_the_open_files(spark, scratch):
+    rows = spark.range(0, 400, 1, 2).selectExpr("id", "nullif(id % 70, 69) AS part")
+    before = spark.conf.get(sinks.WRITERS)
+    for _ in range(2):
+        sinks.write_partitioned(rows, scratch, "part")
+        assert sorted(spark.read.parquet(scratch).collect(), key=repr) == sorted(rows.collect(), key=repr)
+    assert spark.conf.get(sinks.WRITERS) == before
