@@ -248,3 +248,23 @@ def test_double_billing_limits_are_inclusive(spark):
     # B2 is too cheap for C00001, B3 came too late for it.
     assert found == {"B1": "C00001", "B2": "B1", "B3": "B1"}
     assert billing.suspected_double_billing(rows, days=0).select("claim_id").collect() == [("B2",)]
+
+
+def test_double_billing_equals_a_plain_search(spark):
+    claims, _ = golden_tables(spark)
+    draw = np.random.default_rng(5)
+    start = datetime.datetime(2024, 1, 1)
+    # Made up: one provider's claims, many at the limits of one percent and 60 days from another.
+    drawn = [(f"D{i:03d}", 10_000 * int(c), int(d)) for i, (c, d) in enumerate(zip(draw.integers(90, 110, 150), draw.integers(0, 10, 150) * 30))]
+    bills = spark.createDataFrame([(c, b, start + datetime.timedelta(days=d)) for c, b, d in drawn], "_id string, _billed long, _sent timestamp")
+    one = claims.where("claim_id = 'C00001'").crossJoin(bills)
+    rows = one.withColumns(
+        {"claim_id": F.col("_id"), "submitted_at": F.col("_sent"), "avg_covered_charges": F.col("_billed").cast("decimal(12,2)"), "total_discharges": F.lit(1).cast("long")}
+    ).select(*claims.columns)
+    expected = {}
+    for c, b, d in drawn:
+        near = [(abs(b - y), e, x) for x, y, e in drawn if (e, x) < (d, c) and d - e <= 60 and 100 * abs(b - y) <= max(b, y)]
+        if near:
+            expected[c] = min(near)[2]
+    assert len(expected) > 50
+    assert {r["claim_id"]: r["original_claim_id"] for r in billing.suspected_double_billing(rows).collect()} == expected
