@@ -378,8 +378,9 @@ def readmission_rollup(claims: DataFrame, providers: DataFrame) -> DataFrame:
 
     ``grouping_id`` tells a real null state or type at a finer level apart
     from the rolled-up rows.  The sums roll up from one row per provider;
-    only the distinct claim counts roll up claim rows, and that rollup
-    carries keys alone.  The two small results are joined per level.
+    only the distinct claim counts read claim rows, as keys alone and one
+    level after another, so a task never holds the ids of all three.  The two
+    small results are joined per level.
     """
     keys = ["state", "provider_type"]
     measures = (
@@ -392,10 +393,14 @@ def readmission_rollup(claims: DataFrame, providers: DataFrame) -> DataFrame:
         )
     )
     ids = attach_providers(claims.select("provider_id", "claim_id"), providers, keys)
-    counts = ids.rollup(*keys).agg(
-        F.grouping_id().alias("_gid"),
-        F.count_distinct("claim_id").alias("total_claims"),
-    ).withColumnsRenamed({"state": "_state", "provider_type": "_type"})
+
+    def distinct_claims(gid: int, *known: str) -> DataFrame:
+        pairs = ids.where(F.col("claim_id").isNotNull()).select(*known, "claim_id").distinct()
+        n = pairs.groupBy(*known).agg(F.count(F.lit(1)).alias("total_claims"))
+        state, kind = (F.col(k) if k in known else F.lit(None).cast("string") for k in keys)
+        return n.select(F.lit(gid).alias("_gid"), state.alias("_state"), kind.alias("_type"), "total_claims")
+
+    counts = distinct_claims(0, *keys).union(distinct_claims(1, "state")).union(distinct_claims(3))
     cond = (
         (F.col("gid") == F.col("_gid"))
         & F.col("state").eqNullSafe(F.col("_state"))

@@ -274,3 +274,9 @@ def test_provider_rates_without_discharges_or_above_one(spark):
     assert not any(r["flagged"] for r in found.values())
     assert rankings.provider_rate_intervals(claims, providers).count() == 4
     assert reports.readmission_rate_intervals(claims.where("provider_id = 'C'"), providers).count() == 1
+
+
+def test_the_rollup_holds_claim_ids_of_one_level_at_a_time(spark, small_store):
+    plan = reports.readmission_rollup(*jobs.both(spark, small_store))._jdf.queryExecution().optimizedPlan().toString()
+    # Only the sums per provider are expanded to all levels.
+    assert plan.count("Expand [") == 1
