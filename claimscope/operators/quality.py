@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimscope.functions.rounding import ratio_to_double
 from claimscope.operators.joins import fits_in_broadcast, provider_side
 from claimscope.schema import CLAIM_COLUMNS, MONEY_COLUMNS, VALID_AGE_GROUPS
+from claimscope.sources.sinks import write_partitioned
 
 
 def check_primary_keys(df: DataFrame, key: str) -> DataFrame:
@@ -160,7 +161,7 @@ def write_validated(spark: SparkSession, validated: DataFrame, out: str) -> Data
     Rerunning replaces both.
     """
     flagged = validated.withColumn("quarantined", F.size("reasons") > 0)
-    flagged.write.mode("overwrite").partitionBy("quarantined").parquet(out)
+    write_partitioned(flagged, out, "quarantined")
     return (
         spark.read.schema(flagged.schema)
         .parquet(out)
