@@ -28,7 +28,8 @@ class ChunkCache:
 
     Words repeat, so most chunks are a dictionary look-up.  ``encode`` turns
     a list of new chunks into a list of codes (bytes).  The memory held is
-    bounded: the cache empties once it holds ``limit`` bytes.
+    bounded: once it holds ``limit`` bytes, the cache keeps only the chunks
+    that the next texts need, which are mostly the frequent ones.
     """
 
     ENTRY_BYTES = 200
@@ -40,10 +41,11 @@ class ChunkCache:
 
     def codes(self, texts: list[list[bytes]]) -> list[bytes]:
         """The concatenated codes of each text, given as its list of chunks."""
+        needed = set().union(*texts)
         if self.size > self.limit:
-            self.known.clear()
-            self.size = 0
-        new = list(set().union(*texts).difference(self.known))
+            self.known = {chunk: self.known[chunk] for chunk in needed.intersection(self.known)}
+            self.size = sum(len(chunk) + len(code) + self.ENTRY_BYTES for chunk, code in self.known.items())
+        new = list(needed.difference(self.known))
         for chunk, code in zip(new, self.encode(new)):
             self.known[chunk] = code
             self.size += len(chunk) + len(code) + self.ENTRY_BYTES

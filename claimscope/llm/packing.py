@@ -28,9 +28,11 @@ WINDOW = 2048
 END_OF_DOCUMENT = 1
 ID_BYTES = 4
 KNOWN_BYTES = 80 << 20
-# Parts of a lower-case ASCII word that the tokenizer merges apart.  Merging them directly takes half the
+# Words of printable ASCII and the accented letters of Western European languages.  Normalizing only lower-cases them.
+WESTERN = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+# Parts of such a word, in lower case, that the tokenizer merges apart.  Merging them directly takes half the
 # time of the tokenizer's whole path, which all other words and the names of special tokens need.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+WESTERN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-z0-9ß-öø-ÿ]+")
 
 
 @lru_cache(maxsize=1)
@@ -46,19 +48,26 @@ def word_codes(tokenizer_file: str) -> ChunkCache:
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     merge = tokenizer.model.tokenize
+    # The vocabulary spells each byte of a letter's UTF-8 form as one character.
+    spell = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    spelling = {ord(c): spell(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
+
+    def merged(word: str) -> list[int]:
+        parts = WESTERN_PARTS.findall(word.lower())
+        return [x.id for part in parts for x in merge(part if part.isascii() else part.translate(spelling))]
 
     def encode(words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
-        simple = [t.isascii() and t.isprintable() and "<|" not in t for t in texts]
-        others = iter(tokenizer.encode_batch_fast([t for t, s in zip(texts, simple) if not s], add_special_tokens=False))
-        ids = ([x.id for part in ASCII_PARTS.findall(t.lower()) for x in merge(part)] if s else next(others).ids for t, s in zip(texts, simple))
-        return [array("I", x).tobytes() for x in ids]
+        western = [WESTERN.fullmatch(t) is not None and "<|" not in t for t in texts]
+        others = iter(tokenizer.encode_batch_fast([t for t, w in zip(texts, western) if not w], add_special_tokens=False))
+        return [array("I", merged(t) if w else next(others).ids).tobytes() for t, w in zip(texts, western)]
 
     return ChunkCache(encode, KNOWN_BYTES)
 

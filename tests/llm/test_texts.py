@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimscope.llm import bpe, language, licences, packing, quality, sharding, toxicity, url_filter
+from claimscope.llm.batches import ChunkCache
 
 TEXTS = [
     None, "", " ", "\n\n", "one", "a b  c\td\n\n e ", "It's the dog's  bone, isn't it?\n \nYes!", "Été déjà vu ΑΣ İ ß 中文 🙂🙂 12345",
@@ -62,6 +63,29 @@ def test_word_ids_equal_the_library():
     assert [np.frombuffer(c, np.uint32).tolist() for c in codes] == [known.encode(w, add_special_tokens=False).ids for w in words]
 
 
+def test_accented_word_ids_equal_the_library():
+    known = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    letters = "".join(map(chr, range(0xC0, 0x100)))
+    draw = random.Random(7)
+    words = [*letters, *("".join(draw.choices(letters + "aeNST'.5", k=draw.randint(2, 9))) for _ in range(5000))]
+    codes = packing.word_codes(vocabulary("word_bpe_49k.json")).codes([[w.encode()] for w in words])
+    assert [np.frombuffer(c, np.uint32).tolist() for c in codes] == [known.encode(w, add_special_tokens=False).ids for w in words]
+
+
+def test_a_full_cache_keeps_the_chunks_in_use():
+    encoded = []
+
+    def encode(chunks):
+        encoded.extend(chunks)
+        return [c.upper() for c in chunks]
+
+    cache = ChunkCache(encode, limit=2 * ChunkCache.ENTRY_BYTES)
+    assert cache.codes([[b"the", b"cat"], [b"the", b"dog"]]) == [b"THECAT", b"THEDOG"]
+    assert cache.codes([[b"the", b"cow"]]) == [b"THECOW"]
+    assert sorted(encoded) == [b"cat", b"cow", b"dog", b"the"]
+    assert sorted(cache.known) == [b"cow", b"the"]
+
+
 def test_quality_measures_equal_brute_force(docs):
     for row in quality.rule_ledger(docs).where("doc_id IS NOT NULL").collect():
         text = TEXTS[row["doc_id"]] or ""
