@@ -30,6 +30,12 @@ from claimscope.llm.staging import staged
 DEPTH = 5
 # Rows of a group; one needs about 300 bytes while its subtrees are built.
 GROUP = 500_000
+# Bytes of text whose words a task handles at once; a byte takes about 16 bytes of memory meanwhile.
+SLICE = 4 << 20
+# Neighbouring words that a task collects before it counts them.
+PAIRS = 1 << 21
+# Rows that a task hands on at once.
+ROWS = 1 << 16
 # Bits of the table of frequent word pairs that every task holds (16 MB).  With more pairs it lets more
 # rare ones through, which are then counted like the others.
 PAIR_BITS = 1 << 27
@@ -48,12 +54,12 @@ class Words:
         plain = "\n".join(texts).encode().lower().translate(_BREAKS).replace(b"\n", b" \n ")
         words = pc.split_pattern(pa.array([plain], pa.large_binary()), b" ").flatten().dictionary_encode()
         self.known = words.dictionary
-        codes = words.indices.to_numpy().astype(np.int64)
+        codes = words.indices.to_numpy().copy()
         for mark, code in ((b"", -2), (b"\n", -1)):
             place = self.known.index(pa.scalar(mark, pa.large_binary())).as_py()
             if place >= 0:
                 codes[codes == place] = code
-        self.codes = np.append(codes[codes != -2], -1)
+        self.codes = np.append(codes[codes != -2], np.int32(-1))
         self.count = int((self.codes >= 0).sum())
 
     def pair_keys(self, lang: str) -> np.ndarray:
@@ -65,7 +71,7 @@ class Words:
 
 
 def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
-    for batch in slices(batches, "text", 16 << 20):
+    for batch in slices(batches, "text", SLICE):
         langs = batch.column("lang")
         for lang in langs.unique().to_pylist():
             yield lang, Words(batch.column("text").filter(pc.equal(langs, lang)).to_pylist())
@@ -74,13 +80,26 @@ def _by_language(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Words
 def frequent_pairs(texts: DataFrame, least: int) -> DataFrame:
     """Keys of neighbouring words that occur at least ``least`` times in a language."""
 
+    def counted(keys: list[np.ndarray]) -> list[pa.RecordBatch]:
+        found, n = np.unique(np.concatenate(keys).view(np.int64), return_counts=True)
+        return pa.table({"key": found, "n": n}).to_batches(max_chunksize=ROWS)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for lang, words in _by_language(batches):
             keys = words.pair_keys(lang)
-            found, n = np.unique(keys[keys != 0].view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["key", "n"])
+            held.append(keys[keys != 0])
+            size += len(held[-1])
+            if size >= PAIRS:
+                yield from counted(held)
+                held, size = [], 0
+        if held:
+            yield from counted(held)
 
-    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
+    # Most pairs are rare, so they are dealt out first: adding them up in the tasks that read texts would
+    # fill their memory and hardly save rows.
+    pairs = texts.mapInArrow(run, "key long, n long").repartition("key")
+    return pairs.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key")
 
 
 def bit_table(keys: DataFrame) -> np.ndarray:
@@ -108,8 +127,8 @@ def suffixes(texts: DataFrame, least: int) -> DataFrame:
             on = (keys != 0) & ((table[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1)).astype(bool)
             starts = np.flatnonzero(words.codes >= 0)
             reach, columns = np.ones(len(starts), bool), {}
-            padded = np.append(words.codes, [-1] * DEPTH)
-            linked = np.append(on, [False] * DEPTH)
+            padded = np.pad(words.codes, (0, DEPTH), constant_values=-1)
+            linked = np.pad(on, (0, DEPTH))
             for k in range(DEPTH):
                 columns[f"w{k}"] = pa.array(padded[starts + k], mask=~reach)
                 reach = reach & linked[starts + k]
@@ -117,7 +136,7 @@ def suffixes(texts: DataFrame, least: int) -> DataFrame:
             parts = [words.known.take(counted[c].combine_chunks()) for c in columns]
             text = pc.binary_join_element_wise(*parts, pa.scalar(b" ", pa.large_binary()), null_handling="skip").cast(pa.large_string()).cast(pa.string())
             rows = pa.table({"lang": pa.array([lang] * len(counted), pa.string()), "suffix": text, "n": counted["count_all"]})
-            yield from rows.to_batches()
+            yield from rows.to_batches(max_chunksize=ROWS)
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([""]), pa.array([words.count])], ["lang", "suffix", "n"])
 
     return texts.mapInArrow(run, "lang string, suffix string, n long").groupBy("lang", "suffix").agg(F.sum("n").alias("n"))

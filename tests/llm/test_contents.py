@@ -5,8 +5,10 @@ import json
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -57,6 +59,32 @@ def test_phrases_equal_counting_all(spark, monkeypatch, group):
     assert collocations.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_words_of_long_inputs_take_bounded_memory():
+    draw = random.Random(5)
+    words = [f"word{i}" for i in range(3000)]
+    texts = [" ".join(draw.choices(words, k=100)) * 100 for _ in range(300)]
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    tracemalloc.start()
+    try:
+        total = 0
+        for lang, found in collocations._by_language([batch]):
+            found.pair_keys(lang)
+            total += found.count
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert total == sum(len(t.split()) for t in texts)
+    assert most < batch.nbytes
+
+
+def test_frequent_pairs_are_added_up_between_parts(spark, monkeypatch):
+    texts = spark.createDataFrame([("en", "the old sea. the old"), ("fr", "the old"), ("en", "old sea, ice")] * 20, "lang string, text string").coalesce(1)
+    expected = {row.key for row in collocations.frequent_pairs(texts, 40).collect()}
+    assert len(expected) == 2
+    monkeypatch.setattr(collocations, "PAIRS", 1)
+    assert {row.key for row in collocations.frequent_pairs(texts, 40).collect()} == expected
+
+
 TEXTS = [
     None, "", " ", "one", " lead", "trail ", "two  spaces and\ttabs\n\n end", "It's déjà vu, isn't it? 12345", "中文 and 🙂🙂   nbsp", "x<|endoftext|>y <s> </s>",
     "a ▁ b", "the same words the same words", "long " * 3000, "\x00\x1c \x85 a", "ﬁ é", "antidisestablishmentarianism" * 20,
