@@ -100,7 +100,7 @@ def refresh_reports(spark: SparkSession, claims: DataFrame, providers: DataFrame
     checked = validate_claims(conform_claims(claims, providers, catalog), providers, catalog)
     write_validated(spark, checked, f"{folder}/claims")
     written = spark.read.schema(checked.schema.add("quarantined", "boolean")).parquet(f"{folder}/claims")
-    export_bundle(spark, written.where(~F.col("quarantined")).select(*CLAIM_COLUMNS), providers, f"{folder}/bi", repeated=False)
+    export_bundle(spark, written.where(~F.col("quarantined")).select(*CLAIM_COLUMNS), providers, f"{folder}/bi", False)
     rows = [(max(runs.values()) + 1, outcome, *measures) for outcome, measures in account_of(claims, written).items()]
     account = spark.createDataFrame(rows, ACCOUNT_SCHEMA).coalesce(1)
     # The last write makes the whole run visible.
